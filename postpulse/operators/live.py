@@ -68,7 +68,7 @@ def line_order(feed: DataFrame) -> DataFrame:
     return row_number_by(keyed.select("src_file", "line_no", "batch_id"), ["batch_id", "line_no"], "seq")
 
 
-def scored_lines(feed: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+def scored_lines(feed: DataFrame, lexicon: DataFrame, modifiers: DataFrame, tables: tuple | None = None) -> DataFrame:
     """Distinct accepted lines with `copies`, `score` and lower-case `sentiment`.
 
     Collapsing copies and scoring share one aggregation: the raw lines and
@@ -78,7 +78,7 @@ def scored_lines(feed: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> D
     by its copies.  The only shuffle moves partially aggregated rows.
     """
     raw = drop_header(feed).select(*line_key_columns(), *RAW_COLUMNS)
-    contrib = token_contributions(raw, LINE_KEY, lexicon, modifiers)
+    contrib = token_contributions(raw, LINE_KEY, lexicon, modifiers, tables=tables)
     base = typed_lines(feed).withColumn("_n", F.lit(1).cast("bigint"))
     both = base.unionByName(contrib, allowMissingColumns=True)
     lines = both.groupBy(*LINE_KEY).agg(

@@ -94,8 +94,12 @@ def exclamations(text: Column | str) -> Column:
     return F.length(t) - F.length(F.replace(t, F.lit("!"), F.lit("")))
 
 
-def _scorer_tables(lexicon: DataFrame, modifiers: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Broadcastable lexicon (modifier words removed), modifier table and contrast words."""
+def scorer_tables(lexicon: DataFrame, modifiers: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Broadcastable lexicon (modifier words removed), modifier table and contrast words.
+
+    Load them once and pass the result as `tables=` to score many inputs
+    (for example every micro-batch of a stream) without reloading.
+    """
     mods = bounded_local(load_modifiers(modifiers), "modifier table")
     # Modifier words give 0 even if the lexicon lists them.
     lex = load_lexicon(lexicon).join(F.broadcast(mods), "token", "left_anti").select("token", "valence")
@@ -112,6 +116,7 @@ def token_contributions(
     text: str = "text",
     out: str = "_contrib",
     settings: ScorerSettings = DEFAULT_SCORER,
+    tables: tuple | None = None,
 ) -> DataFrame:
     """(key..., out): one row per lexicon hit with its weighted valence.
 
@@ -119,7 +124,7 @@ def token_contributions(
     Rows stay in their input partition: the lexicon and modifier tables are
     broadcast, so no exchange happens here.
     """
-    lex_small, mods_small, contrast_words = _scorer_tables(lexicon, modifiers)
+    lex_small, mods_small, contrast_words = tables or scorer_tables(lexicon, modifiers)
     if contrast_words:
         contrast_at = F.array_min(
             F.filter(
