@@ -264,3 +264,45 @@ def approx_top_authors(spark: SparkSession, folder: str) -> DataFrame:
     """Authors writing at least one percent of accepted lines."""
     t = _tables(spark, folder)
     return M.heavy_hitters(accepted_lines(t.post_feed))
+
+
+# ---------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (registered as views under their
+# table names) that state what some of the jobs above return.
+
+MESSAGE_IDENTITIES_SQL = """
+SELECT topic, "partition", "offset", any_value("timestamp") AS "timestamp", any_value(value) AS value
+FROM topic_messages
+GROUP BY topic, "partition", "offset"
+"""
+
+BATCH_LOAD_SQL = """
+WITH ids AS (
+  SELECT batch_id FROM resource_samples UNION SELECT batch_id FROM batch_progress
+), agg AS (
+  SELECT batch_id, avg(cpu) AS avg_cpu, max(cpu) AS max_cpu, avg(memory) AS avg_memory, max(memory) AS max_memory
+  FROM resource_samples GROUP BY batch_id
+)
+SELECT ids.batch_id,
+       coalesce(avg_cpu, 0)::DOUBLE AS avg_cpu, coalesce(max_cpu, 0)::DOUBLE AS max_cpu,
+       coalesce(avg_memory, 0)::DOUBLE AS avg_memory, coalesce(max_memory, 0)::DOUBLE AS max_memory
+FROM ids LEFT JOIN agg USING (batch_id)
+"""
+
+BATCH_RUN_METRICS_SQL = """
+WITH latest AS (
+  SELECT * FROM batch_progress
+  QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY trigger_at DESC, run_id DESC) = 1
+), load AS (
+  SELECT batch_id, avg(cpu) AS avg_cpu, max(cpu) AS max_cpu, avg(memory) AS avg_memory, max(memory) AS max_memory
+  FROM resource_samples GROUP BY batch_id
+)
+SELECT l.batch_id, l.run_id, l.trigger_at,
+       (json_extract(l.progress, '$.trigger.intervalMs')::BIGINT // 1000) AS batch_interval,
+       json_extract(l.progress, '$.durationMs.triggerExecution')::DOUBLE / 1000 AS execution_time,
+       json_extract(l.progress, '$.numInputRows')::BIGINT AS record_count,
+       coalesce(avg_cpu, 0)::DOUBLE AS avg_cpu, coalesce(max_cpu, 0)::DOUBLE AS max_cpu,
+       coalesce(avg_memory, 0)::DOUBLE AS avg_memory, coalesce(max_memory, 0)::DOUBLE AS max_memory
+FROM latest l LEFT JOIN load USING (batch_id)
+WHERE json_extract(l.progress, '$.numInputRows')::BIGINT > 0
+"""

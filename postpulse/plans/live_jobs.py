@@ -201,3 +201,33 @@ def batch_popular_users(spark: SparkSession, folder: str, k: int = 10) -> DataFr
 def batch_hourly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch, lines and mean score per UTC hour and class."""
     return reports.hourly_sentiment(_lines(spark, folder), by=("batch_id",))
+
+
+# ---------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (registered as views under their
+# table names) that state what some of the jobs above return.
+
+HEADER_FREE_LINES_SQL = """
+SELECT src_file, line_no, landed_at, tweet_id, username, text, retweets, likes, "timestamp"
+FROM post_feed
+WHERE tweet_id IS DISTINCT FROM 'Tweet_ID'
+"""
+
+TIMESTAMP_PARTS_SQL = """
+WITH t AS (
+  SELECT src_file, line_no, regexp_replace("timestamp", '^\\s+|\\s+$', '', 'g') AS ts_text
+  FROM post_feed
+  WHERE tweet_id IS DISTINCT FROM 'Tweet_ID'
+)
+SELECT src_file, line_no,
+       CASE WHEN ts_text <> '' THEN string_split_regex(ts_text, '\\s+')[1] END AS date_text,
+       CASE WHEN ts_text <> '' THEN string_split_regex(ts_text, '\\s+')[-1] END AS time_text
+FROM t
+"""
+
+NORMALISED_LEXICON_SQL = """
+SELECT lower(trim(token)) AS token, avg(valence) AS valence, count(*) AS source_rows
+FROM lexicon
+WHERE trim(token) <> ''
+GROUP BY 1
+"""

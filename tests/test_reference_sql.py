@@ -1,0 +1,47 @@
+import math
+import os
+
+import duckdb
+import pytest
+
+from postpulse.plans import archive_jobs, live_jobs
+
+TABLES = ("post_feed", "topic_messages", "lexicon", "modifiers", "batch_progress", "resource_samples")
+
+CASES = [
+    (live_jobs.drop_header, live_jobs.HEADER_FREE_LINES_SQL),
+    (live_jobs.split_timestamp, live_jobs.TIMESTAMP_PARTS_SQL),
+    (live_jobs.load_lexicon_job, live_jobs.NORMALISED_LEXICON_SQL),
+    (archive_jobs.message_dedup, archive_jobs.MESSAGE_IDENTITIES_SQL),
+    (archive_jobs.resource_summary, archive_jobs.BATCH_LOAD_SQL),
+    (archive_jobs.batch_metrics, archive_jobs.BATCH_RUN_METRICS_SQL),
+]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 9) if not math.isnan(v) else "nan"
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_job_matches_reference_sql(spark, data_root, job, sql, sf):
+    folder = os.path.join(data_root, sf)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    want = sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
+    df = job(spark, folder)
+    got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+    assert len(got) == len(want)
+    assert got == want
