@@ -29,7 +29,7 @@ from .intake import (
     typed_lines,
 )
 from .ranking import row_number_by
-from .scoring import compound, label, token_contributions
+from .scoring import collapse_and_score, label, scorer_tables
 
 CURRENT_COLUMNS = (
     "post_id",
@@ -71,30 +71,18 @@ def line_order(feed: DataFrame) -> DataFrame:
 def scored_lines(feed: DataFrame, lexicon: DataFrame, modifiers: DataFrame, tables: tuple | None = None) -> DataFrame:
     """Distinct accepted lines with `copies`, `score` and lower-case `sentiment`.
 
-    Collapsing copies and scoring share one aggregation: the raw lines and
-    their per-token contributions (computed in place, against broadcast
-    lexicon tables) are unioned and grouped once by line key.  Each copy
-    contributes the same token sums, so the line's sum is the total divided
-    by its copies.  The only shuffle moves partially aggregated rows.
+    Collapsing copies and scoring share one scan and one aggregation (see
+    :func:`collapse_and_score`): each typed line carries its fields in one
+    array element and its tokens in the others, and the aggregation by line
+    key returns the fields once, the number of copies and the score.
     """
-    raw = drop_header(feed).select(*line_key_columns(), *RAW_COLUMNS)
-    contrib = token_contributions(raw, LINE_KEY, lexicon, modifiers, tables=tables)
-    base = typed_lines(feed).withColumn("_n", F.lit(1).cast("bigint"))
-    both = base.unionByName(contrib, allowMissingColumns=True)
-    lines = both.groupBy(*LINE_KEY).agg(
-        *[F.first(c, ignorenulls=True).alias(c) for c in (*RAW_COLUMNS, *TYPED_COLUMNS)],
-        F.sum("_n").alias("copies"),
-        F.sum("_contrib").alias("_s"),
+    typed = typed_lines(feed)
+    carry = [*RAW_COLUMNS, *TYPED_COLUMNS]
+    lines = collapse_and_score(typed, LINE_KEY, carry, tables or scorer_tables(lexicon, modifiers))
+    accepted = lines.filter(F.col("reason").isNull())
+    return accepted.select(*LINE_KEY, "landed_at", *typed_columns(), "copies", "score").withColumn(
+        "sentiment", label("score")
     )
-    typed = lines.filter(F.col("reason").isNull())
-    scored = typed.select(
-        *LINE_KEY,
-        "landed_at",
-        *typed_columns(),
-        "copies",
-        compound(F.col("_s") / F.col("copies"), F.col("text")).alias("score"),
-    )
-    return scored.withColumn("sentiment", label("score"))
 
 
 def live_lines(feed: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:

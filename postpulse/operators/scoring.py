@@ -101,11 +101,14 @@ def scorer_tables(lexicon: DataFrame, modifiers: DataFrame) -> tuple[DataFrame,
     (for example every micro-batch of a stream) without reloading.
     """
     mods = bounded_local(load_modifiers(modifiers), "modifier table")
+    # The raw table's row count bounds the normalised lexicon.
+    rows = lexicon.count()
+    if rows > MAX_DIMENSION_ROWS:
+        raise ValueError(f"lexicon has {rows} rows; more than {MAX_DIMENSION_ROWS} cannot be broadcast")
     # Modifier words give 0 even if the lexicon lists them.
     lex = load_lexicon(lexicon).join(F.broadcast(mods), "token", "left_anti").select("token", "valence")
-    lex_small = F.broadcast(bounded_local(lex, "lexicon"))
     contrast_words = [r["token"] for r in mods.collect() if r["kind"] == "contrast"]
-    return lex_small, F.broadcast(mods), contrast_words
+    return F.broadcast(lex), F.broadcast(mods), contrast_words
 
 
 def token_contributions(
@@ -186,6 +189,110 @@ def token_contributions(
     return hits.select(*key, (v3 * contrast).alias(out))
 
 
+def collapse_and_score(
+    rows: DataFrame,
+    key: Sequence[str],
+    carry: Sequence[str],
+    tables: tuple,
+    text: str = "text",
+    settings: ScorerSettings = DEFAULT_SCORER,
+) -> DataFrame:
+    """Collapse rows that share `key` and score their text, in one scan and one aggregation.
+
+    Every row becomes an array: one element carrying the row's `carry`
+    columns, then one element per token with its three predecessors.
+    ``inline`` turns the array into rows in place, the broadcast lexicon and
+    modifier tables are joined by hash, and a single aggregation by `key`
+    (partial before the shuffle) returns each key once with its `carry`
+    columns, `copies` (rows sharing the key, which are copies of one line)
+    and `score`.  The text is read and shuffled once.
+    """
+    lex_small, mods_small, contrast_words = tables
+    carry_struct = F.struct(*[F.col(c) for c in carry])
+    carry_type = rows.select(carry_struct.alias("c")).schema[0].dataType.simpleString()
+    if contrast_words:
+        contrast_at = F.array_min(
+            F.filter(
+                F.transform(F.col("_toks"), lambda x, i: F.when(F.lower(x).isin(contrast_words), i)),
+                lambda p: p.isNotNull(),
+            )
+        )
+    else:
+        contrast_at = F.lit(None).cast("int")
+    prepared = rows.select(*key, carry_struct.alias("_row"), tokens(text).alias("_toks"), text).withColumns(
+        {
+            "_caps_mixed": F.exists(F.col("_toks"), _is_all_caps)
+            & F.exists(F.col("_toks"), lambda x: x != F.upper(x)),
+            "_contrast_at": contrast_at,
+            "_bangs": F.least(exclamations(text), F.lit(settings.max_exclamations)),
+        }
+    )
+    no_text = F.lit(None).cast("string")
+    row_element = F.array(
+        F.struct(
+            F.lit(-1).alias("pos"), no_text.alias("tok"), no_text.alias("p1"), no_text.alias("p2"),
+            no_text.alias("p3"), F.col("_row").alias("row"),
+        )
+    )
+    token_elements = F.transform(
+        F.col("_toks"),
+        lambda x, i: F.struct(
+            i.alias("pos"),
+            x.alias("tok"),
+            F.lower(F.get(F.col("_toks"), i - 1)).alias("p1"),
+            F.lower(F.get(F.col("_toks"), i - 2)).alias("p2"),
+            F.lower(F.get(F.col("_toks"), i - 3)).alias("p3"),
+            F.lit(None).cast(carry_type).alias("row"),
+        ),
+    )
+    exploded = prepared.select(
+        *key, "_caps_mixed", "_contrast_at", "_bangs", F.inline(F.concat(row_element, token_elements))
+    )
+    hits = exploded.join(lex_small, F.lower(F.col("tok")) == lex_small["token"], "left").filter(
+        (F.col("pos") < 0) | F.col("valence").isNotNull()
+    )
+    for d in (1, 2, 3):
+        m = mods_small.select(
+            F.col("token").alias(f"_m{d}_token"),
+            F.col("kind").alias(f"_m{d}_kind"),
+            F.col("scalar").alias(f"_m{d}_scalar"),
+        )
+        hits = hits.join(F.broadcast(m), F.col(f"p{d}") == F.col(f"_m{d}_token"), "left")
+    contrib = _contribution(settings)
+    is_row = F.col("pos") < 0
+    agg = hits.groupBy(*key).agg(
+        *[F.first(F.col("row")[c], ignorenulls=True).alias(c) for c in carry],
+        F.sum(F.when(is_row, F.lit(1))).cast("bigint").alias("copies"),
+        F.sum(F.when(~is_row, contrib)).alias("_s"),
+        F.max("_bangs").alias("_bangs"),
+    )
+    s = F.coalesce(F.col("_s") / F.col("copies"), F.lit(0.0))
+    s2 = s + F.signum(s) * F.col("_bangs") * settings.exclamation_boost
+    score = F.round(s2 / F.sqrt(s2 * s2 + F.lit(settings.normalization_alpha)), settings.places)
+    return agg.withColumn("score", score).drop("_s", "_bangs")
+
+
+def _contribution(settings: ScorerSettings) -> Column:
+    """Weighted valence of one token row carrying its lexicon and modifier matches."""
+    v0 = F.col("valence")
+    v1 = v0 + F.when(_is_all_caps(F.col("tok")) & F.col("_caps_mixed"), F.signum(v0) * settings.caps_boost).otherwise(0.0)
+    degree = F.lit(0.0)
+    negation = F.lit(1.0)
+    for d, weight in zip((1, 2, 3), settings.distance_weights):
+        kind = F.col(f"_m{d}_kind")
+        scalar = F.col(f"_m{d}_scalar")
+        degree = degree + F.when(kind.isin("booster", "dampener"), scalar * weight).otherwise(0.0)
+        negation = negation * F.when(kind == F.lit("negator"), scalar).otherwise(1.0)
+    v3 = (v1 + degree * F.signum(v1)) * negation
+    contrast = (
+        F.when(F.col("_contrast_at").isNull(), F.lit(1.0))
+        .when(F.col("pos") < F.col("_contrast_at"), F.lit(settings.contrast_before))
+        .when(F.col("pos") > F.col("_contrast_at"), F.lit(settings.contrast_after))
+        .otherwise(F.lit(0.0))
+    )
+    return v3 * contrast
+
+
 def compound(raw_sum: Column, text: Column | str, settings: ScorerSettings = DEFAULT_SCORER) -> Column:
     """Final score from a text's raw sum: '!' emphasis, normalisation, rounding."""
     s = F.coalesce(raw_sum, F.lit(0.0))
