@@ -17,7 +17,9 @@ from ..operators import compare as C
 from ..operators import monitoring as M
 from ..operators import reports as R
 from ..operators.intake import accepted_lines, expand_copies
+from ..operators.intake import reject_posts as intake_rejects
 from ..session import prepare
+from ..sources.sinks import publish_messages, run_folder, stored
 from ..sources.tables import Tables
 from . import live_jobs
 
@@ -73,8 +75,12 @@ def _scored_for_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_publish(spark: SparkSession, folder: str) -> DataFrame:
     """(topic, value): every accepted line as a JSON message on its class topic."""
+    t = _tables(spark, folder)
     posts = _scored_for_messages(spark, folder)
-    return encode_json(posts, strip_newlines("text", " "))
+    root = run_folder(spark, "publish")
+    stored(intake_rejects(t.post_feed), "quarantine")
+    publish_messages(encode_json(posts, strip_newlines("text", " ")), f"{root}/topics")
+    return spark.read.parquet(f"{root}/topics").select("topic", "value")
 
 
 def encode_messages_delimited(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,7 +252,7 @@ def resource_summary(spark: SparkSession, folder: str) -> DataFrame:
 def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """One metrics row per non-empty batch (latest attempt), with host load."""
     t = _tables(spark, folder)
-    return M.batch_metrics(t.batch_progress, t.resource_samples)
+    return stored(M.batch_metrics(t.batch_progress, t.resource_samples), "metrics", ["batch_id"])
 
 
 def approx_hourly_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import intake, live, reports
 from ..operators.scoring import load_lexicon
 from ..session import prepare
+from ..sources.sinks import stored
 from ..sources.tables import Tables, balanced
 
 
@@ -78,7 +79,7 @@ def validate_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected lines, raw, each with the first check it failed."""
-    return intake.reject_posts(_tables(spark, folder).post_feed)
+    return stored(intake.reject_posts(_tables(spark, folder).post_feed), "quarantine")
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +108,7 @@ def route_posts(spark: SparkSession, folder: str) -> DataFrame:
 def live_scored(spark: SparkSession, folder: str) -> DataFrame:
     """Every accepted line, scored, labelled and stamped with its batch."""
     t = _tables(spark, folder)
-    return live.live_scored(t.post_feed, t.lexicon, t.modifiers)
+    return stored(live.live_scored(t.post_feed, t.lexicon, t.modifiers), "live-scored", ["batch_id"])
 
 
 def entry_hourly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,8 +126,8 @@ def entry_hourly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per post: first author and text, latest everything else."""
-    return _current(spark, folder)
+    """One current row per post: first author and text, latest everything else (stored whole)."""
+    return stored(_current(spark, folder), "current-posts")
 
 
 def sentiment_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,18 +190,20 @@ def label_flips(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_sentiment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch, count and share of each class among that batch's lines."""
-    return reports.sentiment_distribution(_lines(spark, folder), by=("batch_id",))
+    return stored(reports.sentiment_distribution(_lines(spark, folder), by=("batch_id",)), "batch-summary",
+                  ["batch_id"])
 
 
 def batch_popular_users(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Per batch, the k authors with the highest engagement in that batch."""
     out = reports.popular_users(_lines(spark, folder), k, by=("batch_id",))
-    return out.select("batch_id", "user_name", "avg_sentiment", "total_tweets", "total_engagement")
+    out = out.select("batch_id", "user_name", "avg_sentiment", "total_tweets", "total_engagement")
+    return stored(out, "batch-popular-users", ["batch_id"])
 
 
 def batch_hourly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch, lines and mean score per UTC hour and class."""
-    return reports.hourly_sentiment(_lines(spark, folder), by=("batch_id",))
+    return stored(reports.hourly_sentiment(_lines(spark, folder), by=("batch_id",)), "batch-hourly", ["batch_id"])
 
 
 # ---------------------------------------------------------- reference SQL

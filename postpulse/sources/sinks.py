@@ -67,3 +67,31 @@ def export_jdbc(df: DataFrame, table: str, num_partitions: int = 8) -> DataFrame
     url, props = jdbc_settings()
     df.coalesce(num_partitions).write.mode("overwrite").option("batchsize", "1000").jdbc(url, table, properties=props)
     return df.sparkSession.read.jdbc(url, table, properties=props)
+
+
+def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write `df` as table `name` in a new run folder and return the table read back.
+
+    With `partition_by`, only the partitions present are replaced, so writing
+    a recomputed batch again replaces that batch's rows and nothing else.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    if partition_by:
+        overwrite_partitions(df, path, partition_by)
+    else:
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*df.columns)
+
+
+def publish_messages(messages: DataFrame, target: str, kafka_servers: str | None = None) -> None:
+    """Publish (topic, value) rows: to Kafka when servers are given, else as a topic-partitioned table.
+
+    The Kafka sink routes each row by its `topic` column; messages carry no
+    key.  Without a broker the same rows land in `target`, one folder per
+    topic, which a file stream can consume.
+    """
+    if kafka_servers:
+        messages.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).save()
+    else:
+        append_partitioned(messages, target, ["topic"])
