@@ -312,3 +312,124 @@ SELECT l.batch_id, l.run_id, l.trigger_at,
 FROM latest l LEFT JOIN load USING (batch_id)
 WHERE json_extract(l.progress, '$.numInputRows')::BIGINT > 0
 """
+
+# Decoded message identities: one row per (topic, partition, offset) with the
+# parsed fields and the rejection reason (NULL when accepted).
+DECODED_MESSAGES_CTE = """
+WITH ids AS (
+  SELECT topic, "partition", "offset", any_value(value) AS value
+  FROM topic_messages GROUP BY topic, "partition", "offset"
+), s AS (
+  SELECT *, TRY(decode(value)) AS str FROM ids
+), p AS (
+  SELECT *, string_split(str, ',') AS parts FROM s
+), f AS (
+  SELECT *, len(parts) AS n,
+         regexp_replace(parts[1], '^\\s+|\\s+$', '', 'g') AS id_t,
+         parts[2] AS author,
+         CASE WHEN len(parts) >= 8 THEN array_to_string(parts[3:len(parts) - 5], ',') END AS body,
+         regexp_replace(parts[len(parts) - 4], '^\\s+|\\s+$', '', 'g') AS rt_t,
+         regexp_replace(parts[len(parts) - 3], '^\\s+|\\s+$', '', 'g') AS lk_t,
+         regexp_replace(parts[len(parts) - 2], '^\\s+|\\s+$', '', 'g') AS d_t,
+         regexp_replace(parts[len(parts) - 1], '^\\s+|\\s+$', '', 'g') AS t_t,
+         regexp_replace(parts[len(parts)], '^\\s+|\\s+$', '', 'g') AS sc_t
+  FROM p
+), v AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(id_t, '[+-]?[0-9]+') THEN TRY_CAST(id_t AS BIGINT) END AS pid,
+    CASE WHEN regexp_full_match(rt_t, '[+-]?[0-9]+') THEN TRY_CAST(rt_t AS BIGINT) END AS rt,
+    CASE WHEN regexp_full_match(lk_t, '[+-]?[0-9]+') THEN TRY_CAST(lk_t AS BIGINT) END AS lk,
+    CASE WHEN regexp_full_match(d_t, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+         THEN TRY(make_date(CAST(split_part(d_t, '-', 1) AS INT), CAST(split_part(d_t, '-', 2) AS INT),
+                            CAST(split_part(d_t, '-', 3) AS INT))) END AS dd,
+    CASE WHEN regexp_full_match(t_t, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+          AND CAST(split_part(t_t, ':', 1) AS INT) <= 23 AND CAST(split_part(t_t, ':', 2) AS INT) <= 59
+          AND CAST(split_part(t_t, ':', 3) AS INT) <= 59
+         THEN CAST(split_part(t_t, ':', 1) AS INT) * 3600 + CAST(split_part(t_t, ':', 2) AS INT) * 60
+              + CAST(split_part(t_t, ':', 3) AS INT) END AS secs,
+    CASE WHEN regexp_full_match(sc_t, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(sc_t AS DOUBLE) END AS sc
+  FROM f
+), decoded AS (
+  SELECT topic, "partition", "offset",
+    CASE WHEN str IS NULL THEN 'bad_utf8'
+         WHEN n < 8 THEN 'short'
+         WHEN parts[1] = 'Tweet_ID' THEN 'header'
+         WHEN pid IS NULL THEN 'bad_id'
+         WHEN length(author) > 40 THEN 'long_name'
+         WHEN rt IS NULL THEN 'bad_retweets'
+         WHEN lk IS NULL THEN 'bad_likes'
+         WHEN dd IS NULL OR secs IS NULL THEN 'bad_date_time'
+         WHEN sc IS NULL THEN 'bad_score' END AS reason,
+    pid, NULLIF(author, '') AS author, body, rt, lk, dd, secs, sc
+  FROM v
+), archive AS (
+  SELECT topic, "partition", "offset", pid AS post_id, author AS user_name, body AS text,
+         rt AS retweets, lk AS likes, dd AS date,
+         printf('%02d:%02d:%02d', secs // 3600, (secs % 3600) // 60, secs % 60) AS time,
+         CAST(dd AS TIMESTAMP) + to_seconds(secs) AS ts, sc AS score,
+         CASE WHEN topic IN ('positive', 'negative', 'neutral') THEN topic ELSE 'neutral' END AS sentiment
+  FROM decoded WHERE reason IS NULL
+)
+"""
+
+ARCHIVE_CLASS_COUNTS_SQL = DECODED_MESSAGES_CTE + """
+SELECT count(*) FILTER (WHERE sentiment = 'positive') AS positive_count,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative_count,
+       count(*) FILTER (WHERE sentiment = 'neutral') AS neutral_count
+FROM archive
+"""
+
+ARCHIVE_ENGAGEMENT_BY_CLASS_SQL = DECODED_MESSAGES_CTE + """
+SELECT c.sentiment, avg(a.likes) AS avg_likes, avg(a.retweets) AS avg_retweets,
+       sum(a.likes)::BIGINT AS total_likes, sum(a.retweets)::BIGINT AS total_retweets
+FROM (VALUES ('positive'), ('negative'), ('neutral')) c(sentiment)
+LEFT JOIN archive a USING (sentiment)
+GROUP BY c.sentiment
+"""
+
+ARCHIVE_POSITIVE_DAILY_TREND_SQL = DECODED_MESSAGES_CTE + """
+SELECT date, count(*) AS tweet_count, avg(score) AS avg_score
+FROM archive WHERE sentiment = 'positive' GROUP BY date
+"""
+
+ARCHIVE_DAILY_TREND_BY_CLASS_SQL = DECODED_MESSAGES_CTE + """
+SELECT sentiment, date, count(*) AS tweet_count, avg(score) AS avg_score
+FROM archive GROUP BY sentiment, date
+"""
+
+ARCHIVE_ROWS_PER_AUTHOR_SQL = DECODED_MESSAGES_CTE + """
+SELECT user_name, count(*) AS tweet_count FROM archive GROUP BY user_name
+"""
+
+ARCHIVE_MOST_ACTIVE_POSITIVE_AUTHORS_SQL = DECODED_MESSAGES_CTE + """
+SELECT user_name, count(*) AS tweet_count FROM archive WHERE sentiment = 'positive'
+GROUP BY user_name ORDER BY tweet_count DESC, user_name ASC NULLS LAST LIMIT 5
+"""
+
+ARCHIVE_TOP_POSITIVE_POSTS_SQL = DECODED_MESSAGES_CTE + """
+SELECT post_id, user_name, text, likes FROM archive WHERE sentiment = 'positive'
+ORDER BY likes DESC NULLS LAST, post_id, "partition", "offset" LIMIT 5
+"""
+
+ARCHIVE_LABEL_AUDIT_SQL = DECODED_MESSAGES_CTE + """
+SELECT topic, "partition", "offset", post_id, sentiment, score,
+       CASE WHEN sentiment = 'positive' THEN 'positive_not_above_zero'
+            WHEN sentiment = 'negative' THEN 'negative_not_below_zero'
+            ELSE 'neutral_outside_0.1' END AS "check"
+FROM archive
+WHERE (sentiment = 'positive' AND score <= 0) OR (sentiment = 'negative' AND score >= 0)
+   OR (sentiment = 'neutral' AND (score > 0.1 OR score < -0.1))
+"""
+
+ARCHIVE_DUPLICATE_POSTS_SQL = DECODED_MESSAGES_CTE + """
+SELECT post_id, count(*) AS row_count, count(DISTINCT score) AS distinct_scores, count(DISTINCT sentiment) AS classes
+FROM archive GROUP BY post_id HAVING count(*) > 1
+"""
+
+MESSAGE_SCORE_LABELS_SQL = DECODED_MESSAGES_CTE + """
+SELECT topic, "partition", "offset", sc AS score,
+       CASE WHEN sc >= 0.05 THEN 'positive' WHEN sc <= -0.05 THEN 'negative' ELSE 'neutral' END AS sentiment,
+       (CASE WHEN sc >= 0.05 THEN 'positive' WHEN sc <= -0.05 THEN 'negative' ELSE 'neutral' END) = topic AS agrees
+FROM decoded WHERE reason IS NULL
+"""

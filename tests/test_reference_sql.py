@@ -15,6 +15,16 @@ CASES = [
     (archive_jobs.message_dedup, archive_jobs.MESSAGE_IDENTITIES_SQL),
     (archive_jobs.resource_summary, archive_jobs.BATCH_LOAD_SQL),
     (archive_jobs.batch_metrics, archive_jobs.BATCH_RUN_METRICS_SQL),
+    (archive_jobs.class_counts, archive_jobs.ARCHIVE_CLASS_COUNTS_SQL),
+    (archive_jobs.engagement_by_class, archive_jobs.ARCHIVE_ENGAGEMENT_BY_CLASS_SQL),
+    (archive_jobs.daily_trend, archive_jobs.ARCHIVE_POSITIVE_DAILY_TREND_SQL),
+    (archive_jobs.daily_trend_by_class, archive_jobs.ARCHIVE_DAILY_TREND_BY_CLASS_SQL),
+    (archive_jobs.user_post_counts, archive_jobs.ARCHIVE_ROWS_PER_AUTHOR_SQL),
+    (archive_jobs.most_active_users, archive_jobs.ARCHIVE_MOST_ACTIVE_POSITIVE_AUTHORS_SQL),
+    (archive_jobs.top_posts, archive_jobs.ARCHIVE_TOP_POSITIVE_POSTS_SQL),
+    (archive_jobs.label_audit, archive_jobs.ARCHIVE_LABEL_AUDIT_SQL),
+    (archive_jobs.archive_duplicate_posts, archive_jobs.ARCHIVE_DUPLICATE_POSTS_SQL),
+    (archive_jobs.label_by_score, archive_jobs.MESSAGE_SCORE_LABELS_SQL),
 ]
 
 
