@@ -234,3 +234,79 @@ FROM lexicon
 WHERE trim(token) <> ''
 GROUP BY 1
 """
+
+# Non-header post lines with typed fields and the rejection reason (NULL when accepted).
+TYPED_LINES_CTE = """
+WITH lines AS (
+  SELECT * FROM post_feed WHERE tweet_id IS DISTINCT FROM 'Tweet_ID'
+), t AS (
+  SELECT *,
+    regexp_replace(tweet_id, '^\\s+|\\s+$', '', 'g') AS id_t,
+    regexp_replace(retweets, '^\\s+|\\s+$', '', 'g') AS rt_t,
+    regexp_replace(likes, '^\\s+|\\s+$', '', 'g') AS lk_t,
+    regexp_replace("timestamp", '^\\s+|\\s+$', '', 'g') AS ts_t
+  FROM lines
+), u AS (
+  SELECT *,
+    CASE WHEN ts_t <> '' THEN string_split_regex(ts_t, '\\s+')[1] END AS d_t,
+    CASE WHEN ts_t <> '' THEN string_split_regex(ts_t, '\\s+')[-1] END AS t_t
+  FROM t
+), v AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(id_t, '[+-]?[0-9]+') THEN TRY_CAST(id_t AS BIGINT) END AS pid,
+    CASE WHEN regexp_full_match(rt_t, '[+-]?[0-9]+') THEN TRY_CAST(rt_t AS BIGINT) END AS rt,
+    CASE WHEN regexp_full_match(lk_t, '[+-]?[0-9]+') THEN TRY_CAST(lk_t AS BIGINT) END AS lk,
+    CASE WHEN regexp_full_match(d_t, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+         THEN TRY(make_date(CAST(split_part(d_t, '-', 1) AS INT), CAST(split_part(d_t, '-', 2) AS INT),
+                            CAST(split_part(d_t, '-', 3) AS INT))) END AS dd,
+    CASE WHEN regexp_full_match(t_t, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+          AND CAST(split_part(t_t, ':', 1) AS INT) <= 23 AND CAST(split_part(t_t, ':', 2) AS INT) <= 59
+          AND CAST(split_part(t_t, ':', 3) AS INT) <= 59
+         THEN CAST(split_part(t_t, ':', 1) AS INT) * 3600 + CAST(split_part(t_t, ':', 2) AS INT) * 60
+              + CAST(split_part(t_t, ':', 3) AS INT) END AS secs
+  FROM u
+), typed AS (
+  SELECT *,
+    CASE WHEN dd IS NOT NULL AND secs IS NOT NULL THEN CAST(dd AS TIMESTAMP) + to_seconds(secs) END AS ts,
+    CASE WHEN coalesce(id_t, '') = '' THEN 'null_id'
+         WHEN pid IS NULL THEN 'bad_id'
+         WHEN length(username) > 40 THEN 'long_name'
+         WHEN rt IS NULL THEN 'bad_retweets'
+         WHEN lk IS NULL THEN 'bad_likes'
+         WHEN dd IS NULL OR secs IS NULL THEN 'bad_timestamp' END AS reason
+  FROM v
+)
+"""
+
+TYPED_POSTS_SQL = TYPED_LINES_CTE + """
+SELECT src_file, line_no, pid AS post_id, username AS user_name, text, rt AS retweets, lk AS likes, ts FROM typed
+"""
+
+PARSED_DATE_TIME_SQL = TYPED_LINES_CTE + """
+SELECT src_file, line_no, dd AS date,
+       CASE WHEN secs IS NOT NULL THEN printf('%02d:%02d:%02d', secs // 3600, (secs % 3600) // 60, secs % 60) END AS time,
+       ts
+FROM typed
+"""
+
+REJECTED_LINES_SQL = TYPED_LINES_CTE + """
+SELECT src_file, line_no, landed_at, tweet_id, username, text, retweets, likes, "timestamp", reason
+FROM typed WHERE reason IS NOT NULL
+"""
+
+REJECT_COUNTS_SQL = TYPED_LINES_CTE + """
+SELECT reason, count(*) AS line_count FROM typed WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'header', count(*) FROM post_feed WHERE tweet_id = 'Tweet_ID' HAVING count(*) > 0
+"""
+
+ACCEPTED_LINES_SQL = TYPED_LINES_CTE + """
+SELECT dense_rank() OVER (ORDER BY landed_at, src_file, line_no) AS seq,
+       src_file, line_no, pid AS post_id, username AS user_name, text, rt AS retweets, lk AS likes, ts
+FROM typed WHERE reason IS NULL
+"""
+
+TEXT_WITHOUT_LINE_BREAKS_SQL = """
+SELECT src_file, line_no, regexp_replace(text, '\\r\\n|\\r|\\n', '', 'g') AS text
+FROM post_feed WHERE tweet_id IS DISTINCT FROM 'Tweet_ID'
+"""

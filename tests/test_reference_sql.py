@@ -9,6 +9,12 @@ from postpulse.plans import archive_jobs, live_jobs
 TABLES = ("post_feed", "topic_messages", "lexicon", "modifiers", "batch_progress", "resource_samples")
 
 CASES = [
+    (live_jobs.typed_posts, live_jobs.TYPED_POSTS_SQL),
+    (live_jobs.parse_date_time, live_jobs.PARSED_DATE_TIME_SQL),
+    (live_jobs.reject_posts, live_jobs.REJECTED_LINES_SQL),
+    (live_jobs.reject_summary, live_jobs.REJECT_COUNTS_SQL),
+    (live_jobs.validate_posts, live_jobs.ACCEPTED_LINES_SQL),
+    (live_jobs.strip_newlines, live_jobs.TEXT_WITHOUT_LINE_BREAKS_SQL),
     (live_jobs.drop_header, live_jobs.HEADER_FREE_LINES_SQL),
     (live_jobs.split_timestamp, live_jobs.TIMESTAMP_PARTS_SQL),
     (live_jobs.load_lexicon_job, live_jobs.NORMALISED_LEXICON_SQL),
