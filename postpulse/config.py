@@ -39,7 +39,7 @@ METRIC_POSTS_PER_ACTIVE_USER = "Avg Tweets per Active User"
 
 @dataclass(frozen=True)
 class ScorerSettings:
-    """Weights of the rule-based compound scorer (published VADER constants).
+    """Weights of the rule-based compound scorer (constants of the published VADER method, Hutto and Gilbert, ICWSM 2014).
 
     Word valences and modifier scalars come from tables; these are the
     heuristics' fixed weights.

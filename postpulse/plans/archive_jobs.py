@@ -272,7 +272,7 @@ def approx_top_authors(spark: SparkSession, folder: str) -> DataFrame:
     return M.heavy_hitters(accepted_lines(t.post_feed))
 
 
-# ---------------------------------------------------------- reference SQL
+# ------------------------------------------------------ DuckDB statements
 # DuckDB statements over the input tables (registered as views under their
 # table names) that state what some of the jobs above return.
 

@@ -206,7 +206,7 @@ def batch_hourly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return stored(reports.hourly_sentiment(_lines(spark, folder), by=("batch_id",)), "batch-hourly", ["batch_id"])
 
 
-# ---------------------------------------------------------- reference SQL
+# ------------------------------------------------------ DuckDB statements
 # DuckDB statements over the input tables (registered as views under their
 # table names) that state what some of the jobs above return.
 

@@ -50,7 +50,7 @@ def _key(row):
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_job_matches_reference_sql(spark, data_root, job, sql, sf):
+def test_job_matches_duckdb_statement(spark, data_root, job, sql, sf):
     folder = os.path.join(data_root, sf)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
