@@ -433,3 +433,30 @@ SELECT topic, "partition", "offset", sc AS score,
        (CASE WHEN sc >= 0.05 THEN 'positive' WHEN sc <= -0.05 THEN 'negative' ELSE 'neutral' END) = topic AS agrees
 FROM decoded WHERE reason IS NULL
 """
+
+ARCHIVE_COLUMNS_SQL = """topic, "partition", "offset", post_id, user_name, text, retweets, likes, date, time, ts, score,
+       sentiment"""
+
+ARCHIVE_POSITIVE_NOT_ABOVE_ZERO_SQL = DECODED_MESSAGES_CTE + f"""
+SELECT {ARCHIVE_COLUMNS_SQL} FROM archive WHERE sentiment = 'positive' AND score <= 0
+"""
+
+ARCHIVE_NEUTRAL_OUTSIDE_TOLERANCE_SQL = DECODED_MESSAGES_CTE + f"""
+SELECT {ARCHIVE_COLUMNS_SQL} FROM archive WHERE sentiment = 'neutral' AND (score > 0.1 OR score < -0.1)
+"""
+
+ARCHIVE_NEGATIVE_NOT_BELOW_ZERO_SQL = DECODED_MESSAGES_CTE + f"""
+SELECT {ARCHIVE_COLUMNS_SQL} FROM archive WHERE sentiment = 'negative' AND score >= 0
+"""
+
+ARCHIVE_POSITIVE_ROWS_SQL = DECODED_MESSAGES_CTE + f"""
+SELECT {ARCHIVE_COLUMNS_SQL} FROM archive WHERE sentiment = 'positive'
+"""
+
+ARCHIVE_MOST_ACTIVE_AUTHORS_BY_CLASS_SQL = DECODED_MESSAGES_CTE + """
+SELECT sentiment, rank, user_name, tweet_count FROM (
+  SELECT sentiment, user_name, count(*) AS tweet_count,
+         row_number() OVER (PARTITION BY sentiment ORDER BY count(*) DESC, user_name ASC NULLS LAST) AS rank
+  FROM archive GROUP BY sentiment, user_name
+) WHERE rank <= 5
+"""

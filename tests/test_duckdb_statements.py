@@ -31,6 +31,11 @@ CASES = [
     (archive_jobs.label_audit, archive_jobs.ARCHIVE_LABEL_AUDIT_SQL),
     (archive_jobs.archive_duplicate_posts, archive_jobs.ARCHIVE_DUPLICATE_POSTS_SQL),
     (archive_jobs.label_by_score, archive_jobs.MESSAGE_SCORE_LABELS_SQL),
+    (archive_jobs.audit_positive, archive_jobs.ARCHIVE_POSITIVE_NOT_ABOVE_ZERO_SQL),
+    (archive_jobs.audit_neutral, archive_jobs.ARCHIVE_NEUTRAL_OUTSIDE_TOLERANCE_SQL),
+    (archive_jobs.audit_negative, archive_jobs.ARCHIVE_NEGATIVE_NOT_BELOW_ZERO_SQL),
+    (archive_jobs.class_filter, archive_jobs.ARCHIVE_POSITIVE_ROWS_SQL),
+    (archive_jobs.most_active_users_by_class, archive_jobs.ARCHIVE_MOST_ACTIVE_AUTHORS_BY_CLASS_SQL),
 ]
 
 
