@@ -310,3 +310,173 @@ TEXT_WITHOUT_LINE_BREAKS_SQL = """
 SELECT src_file, line_no, regexp_replace(text, '\\r\\n|\\r|\\n', '', 'g') AS text
 FROM post_feed WHERE tweet_id IS DISTINCT FROM 'Tweet_ID'
 """
+
+
+# Accepted lines scored by the lexicon rules: `scored` holds every accepted
+# line (copies included) with seq, batch_id, score and sentiment; `current`
+# holds one current row per post.
+SCORED_LINES_CTE = TYPED_LINES_CTE + r""", accepted AS (
+  SELECT dense_rank() OVER (ORDER BY landed_at, src_file, line_no) AS seq, *
+  FROM (SELECT DISTINCT ON (src_file, line_no) * FROM typed WHERE reason IS NULL)
+), mods AS (
+  SELECT DISTINCT ON (lower(trim(token))) lower(trim(token)) AS token, lower(trim(kind)) AS kind, scalar FROM modifiers
+), lex AS (
+  SELECT lower(trim(token)) AS token, avg(valence) AS valence FROM lexicon
+  WHERE trim(token) <> '' AND lower(trim(token)) NOT IN (SELECT token FROM mods) GROUP BY 1
+), toks AS (
+  SELECT seq, text,
+    list_filter(list_transform(list_filter(regexp_split_to_array(coalesce(text, ''), '[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+'), lambda x: x <> ''),
+      lambda x: CASE WHEN length(regexp_replace(x, '^[[:punct:]]+|[[:punct:]]+$', '', 'g')) < 2 THEN x
+                ELSE regexp_replace(x, '^[[:punct:]]+|[[:punct:]]+$', '', 'g') END), lambda x: length(x) > 1) AS t
+  FROM accepted
+), flags AS (
+  SELECT *, list_bool_or(list_transform(t, lambda x: x = upper(x) AND x <> lower(x)))
+            AND list_bool_or(list_transform(t, lambda x: x <> upper(x))) AS mixed
+  FROM toks
+), rows AS (
+  SELECT seq, mixed, unnest(t) AS tok, generate_subscripts(t, 1) AS pos, t FROM flags
+), contrast AS (
+  SELECT seq, min(pos) AS cpos FROM rows WHERE lower(tok) IN (SELECT token FROM mods WHERE kind = 'contrast') GROUP BY seq
+), hits AS (
+  SELECT r.seq, r.pos, r.tok, r.mixed, l.valence,
+         m1.kind AS k1, m1.scalar AS s1, m2.kind AS k2, m2.scalar AS s2, m3.kind AS k3, m3.scalar AS s3, c.cpos
+  FROM rows r JOIN lex l ON l.token = lower(r.tok)
+  LEFT JOIN mods m1 ON r.pos > 1 AND m1.token = lower(r.t[r.pos - 1])
+  LEFT JOIN mods m2 ON r.pos > 2 AND m2.token = lower(r.t[r.pos - 2])
+  LEFT JOIN mods m3 ON r.pos > 3 AND m3.token = lower(r.t[r.pos - 3])
+  LEFT JOIN contrast c ON c.seq = r.seq
+), v1 AS (
+  SELECT *, valence + CASE WHEN tok = upper(tok) AND tok <> lower(tok) AND mixed THEN sign(valence) * 0.733 ELSE 0 END AS v
+  FROM hits
+), contrib AS (
+  SELECT seq,
+    (v + sign(v) * (CASE WHEN k1 IN ('booster', 'dampener') THEN s1 ELSE 0 END
+                    + CASE WHEN k2 IN ('booster', 'dampener') THEN s2 * 0.95 ELSE 0 END
+                    + CASE WHEN k3 IN ('booster', 'dampener') THEN s3 * 0.9 ELSE 0 END))
+    * CASE WHEN k1 = 'negator' THEN s1 ELSE 1 END * CASE WHEN k2 = 'negator' THEN s2 ELSE 1 END
+    * CASE WHEN k3 = 'negator' THEN s3 ELSE 1 END
+    * CASE WHEN cpos IS NULL THEN 1.0 WHEN pos < cpos THEN 0.5 WHEN pos > cpos THEN 1.5 ELSE 0 END AS c
+  FROM v1
+), sums AS (
+  SELECT a.seq, coalesce(sum(c.c), 0) AS s,
+         least(length(coalesce(any_value(a.text), '')) - length(replace(coalesce(any_value(a.text), ''), '!', '')), 4) AS bangs
+  FROM accepted a LEFT JOIN contrib c USING (seq) GROUP BY a.seq
+), scores AS (
+  SELECT seq, round((s + sign(s) * 0.292 * bangs) / sqrt((s + sign(s) * 0.292 * bangs) ^ 2 + 15), 4) AS score FROM sums
+),
+files AS (
+  SELECT landed_at, src_file, dense_rank() OVER (ORDER BY landed_at, src_file) - 1 AS batch_id
+  FROM (SELECT DISTINCT landed_at, src_file FROM post_feed)
+), scored AS (
+  SELECT a.seq, f.batch_id, t.pid AS post_id, t.username AS user_name, t.text, t.rt AS retweets, t.lk AS likes, t.ts,
+         s.score,
+         CASE WHEN s.score >= 0.05 THEN 'positive' WHEN s.score <= -0.05 THEN 'negative' ELSE 'neutral' END AS sentiment
+  FROM typed t JOIN accepted a USING (src_file, line_no) JOIN scores s USING (seq)
+  JOIN files f ON f.landed_at = t.landed_at AND f.src_file = t.src_file
+  WHERE t.reason IS NULL
+), current AS (
+  SELECT post_id,
+         arg_min({'user_name': user_name, 'text': text}, seq) AS f,
+         arg_max({'retweets': retweets, 'likes': likes, 'ts': ts, 'score': score, 'sentiment': sentiment}, seq) AS l,
+         min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS versions
+  FROM scored GROUP BY post_id
+), current_posts AS (
+  SELECT post_id, f.user_name, f.text, l.retweets, l.likes, l.ts, l.score, l.sentiment, first_seq, last_seq, versions
+  FROM current
+)
+"""
+
+
+def _mean4_sql(score: str) -> str:
+    """Mean of four-decimal scores rounded half away from zero, in integer arithmetic."""
+    s = f"sum(round({score} * 10000)::BIGINT)"
+    n = f"count({score})"
+    return f"(sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n})) / 10000.0)"
+
+
+def _share2_sql(part: str, whole: str) -> str:
+    return f"(((2 * ({part}) * 10000 + ({whole})) // (2 * ({whole}))) / 100.0)"
+
+
+SCORED_LINE_SCORES_SQL = SCORED_LINES_CTE + """
+SELECT DISTINCT seq, post_id, score FROM scored
+"""
+
+ROUTED_LINES_SQL = SCORED_LINES_CTE + """
+SELECT DISTINCT seq, post_id, score, sentiment AS topic FROM scored
+"""
+
+LIVE_SCORED_LINES_SQL = SCORED_LINES_CTE + """
+SELECT seq, batch_id, post_id, user_name, text, retweets, likes, ts, score, sentiment FROM scored
+"""
+
+HOURLY_LINE_SENTIMENT_SQL = SCORED_LINES_CTE + f"""
+SELECT date_trunc('hour', ts) AS hour, sentiment, count(*) AS post_count, {_mean4_sql('score')} AS avg_score
+FROM scored GROUP BY 1, 2
+"""
+
+CURRENT_POSTS_SQL = SCORED_LINES_CTE + """
+SELECT * FROM current_posts
+"""
+
+CURRENT_CLASS_SHARES_SQL = SCORED_LINES_CTE + f"""
+SELECT sentiment, count(*) AS post_count,
+       {_share2_sql('count(*)', 'sum(count(*)) OVER ()')} AS percentage
+FROM current_posts GROUP BY sentiment
+"""
+
+CURRENT_AUTHOR_ENGAGEMENT_SQL = SCORED_LINES_CTE + f"""
+SELECT user_name, {_mean4_sql('score')} AS avg_sentiment, count(*) AS total_tweets,
+       sum(likes + retweets)::BIGINT AS total_engagement
+FROM current_posts GROUP BY user_name
+"""
+
+CURRENT_TOP_AUTHORS_SQL = SCORED_LINES_CTE + f"""
+SELECT user_name, {_mean4_sql('score')} AS avg_sentiment, count(*) AS total_tweets,
+       sum(likes + retweets)::BIGINT AS total_engagement
+FROM current_posts GROUP BY user_name
+ORDER BY total_engagement DESC NULLS LAST, user_name ASC NULLS LAST LIMIT 10
+"""
+
+CURRENT_HOURLY_SENTIMENT_SQL = SCORED_LINES_CTE + f"""
+SELECT date_trunc('hour', ts) AS hour, sentiment, count(*) AS post_count, {_mean4_sql('score')} AS avg_score
+FROM current_posts GROUP BY 1, 2
+"""
+
+BATCH_CLASS_SHARES_SQL = SCORED_LINES_CTE + f"""
+SELECT batch_id, sentiment, count(*) AS post_count,
+       {_share2_sql('count(*)', 'sum(count(*)) OVER (PARTITION BY batch_id)')} AS percentage
+FROM scored GROUP BY batch_id, sentiment
+"""
+
+BATCH_TOP_AUTHORS_SQL = SCORED_LINES_CTE + f"""
+SELECT batch_id, user_name, avg_sentiment, total_tweets, total_engagement FROM (
+  SELECT batch_id, user_name, {_mean4_sql('score')} AS avg_sentiment, count(*) AS total_tweets,
+         sum(likes + retweets)::BIGINT AS total_engagement,
+         row_number() OVER (PARTITION BY batch_id
+                            ORDER BY sum(likes + retweets) DESC NULLS LAST, user_name ASC NULLS LAST) AS r
+  FROM scored GROUP BY batch_id, user_name
+) WHERE r <= 10
+"""
+
+BATCH_HOURLY_SENTIMENT_SQL = SCORED_LINES_CTE + f"""
+SELECT batch_id, date_trunc('hour', ts) AS hour, sentiment, count(*) AS post_count, {_mean4_sql('score')} AS avg_score
+FROM scored GROUP BY 1, 2, 3
+"""
+
+AUTHOR_CLASS_MIX_SQL = SCORED_LINES_CTE + """
+SELECT user_name, count(*) FILTER (WHERE sentiment = 'positive') AS positive_posts,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative_posts,
+       count(*) FILTER (WHERE sentiment = 'neutral') AS neutral_posts, count(*) AS total_posts,
+       count(*) FILTER (WHERE sentiment = 'positive') / count(*) AS positive_share
+FROM current_posts GROUP BY user_name
+"""
+
+LABEL_FLIPS_SQL = SCORED_LINES_CTE + """
+SELECT post_id, f.sentiment AS first_sentiment, l.sentiment AS last_sentiment, f.score AS first_score, l.score AS last_score
+FROM (
+  SELECT post_id, arg_min({'sentiment': sentiment, 'score': score}, seq) AS f,
+         arg_max({'sentiment': sentiment, 'score': score}, seq) AS l, min(seq) AS lo, max(seq) AS hi
+  FROM scored GROUP BY post_id
+) WHERE lo <> hi AND f.sentiment IS DISTINCT FROM l.sentiment
+"""

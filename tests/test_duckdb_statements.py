@@ -9,6 +9,20 @@ from postpulse.plans import archive_jobs, live_jobs
 TABLES = ("post_feed", "topic_messages", "lexicon", "modifiers", "batch_progress", "resource_samples")
 
 CASES = [
+    (live_jobs.score_posts, live_jobs.SCORED_LINE_SCORES_SQL),
+    (live_jobs.route_posts, live_jobs.ROUTED_LINES_SQL),
+    (live_jobs.live_scored, live_jobs.LIVE_SCORED_LINES_SQL),
+    (live_jobs.entry_hourly_sentiment, live_jobs.HOURLY_LINE_SENTIMENT_SQL),
+    (live_jobs.current_posts, live_jobs.CURRENT_POSTS_SQL),
+    (live_jobs.sentiment_distribution, live_jobs.CURRENT_CLASS_SHARES_SQL),
+    (live_jobs.user_engagement, live_jobs.CURRENT_AUTHOR_ENGAGEMENT_SQL),
+    (live_jobs.popular_users, live_jobs.CURRENT_TOP_AUTHORS_SQL),
+    (live_jobs.hourly_sentiment, live_jobs.CURRENT_HOURLY_SENTIMENT_SQL),
+    (live_jobs.batch_sentiment_summary, live_jobs.BATCH_CLASS_SHARES_SQL),
+    (live_jobs.batch_popular_users, live_jobs.BATCH_TOP_AUTHORS_SQL),
+    (live_jobs.batch_hourly_sentiment, live_jobs.BATCH_HOURLY_SENTIMENT_SQL),
+    (live_jobs.user_sentiment_mix, live_jobs.AUTHOR_CLASS_MIX_SQL),
+    (live_jobs.label_flips, live_jobs.LABEL_FLIPS_SQL),
     (live_jobs.typed_posts, live_jobs.TYPED_POSTS_SQL),
     (live_jobs.parse_date_time, live_jobs.PARSED_DATE_TIME_SQL),
     (live_jobs.reject_posts, live_jobs.REJECTED_LINES_SQL),
