@@ -480,3 +480,42 @@ FROM (
   FROM scored GROUP BY post_id
 ) WHERE lo <> hi AND f.sentiment IS DISTINCT FROM l.sentiment
 """
+
+CURRENT_DAILY_CLASS_SHARES_SQL = SCORED_LINES_CTE + f"""
+SELECT CAST(ts AS DATE) AS day, sentiment, count(*) AS post_count,
+       {_share2_sql('count(*)', 'sum(count(*)) OVER (PARTITION BY CAST(ts AS DATE))')} AS percentage
+FROM current_posts GROUP BY 1, 2
+"""
+
+CURRENT_HOURLY_ENGAGEMENT_SQL = SCORED_LINES_CTE + """
+SELECT date_trunc('hour', ts) AS hour, sentiment, count(*) AS post_count, sum(likes)::BIGINT AS total_likes,
+       sum(retweets)::BIGINT AS total_retweets, (sum(likes) + sum(retweets))::BIGINT AS total_engagement
+FROM current_posts GROUP BY 1, 2
+"""
+
+CURRENT_TOP_POSTS_BY_CLASS_SQL = SCORED_LINES_CTE + """
+SELECT sentiment, rank, post_id, user_name, text, likes FROM (
+  SELECT sentiment, post_id, user_name, text, likes,
+         row_number() OVER (PARTITION BY sentiment ORDER BY likes DESC NULLS LAST, post_id) AS rank
+  FROM current_posts
+) WHERE rank <= 5
+"""
+
+CURRENT_DAILY_TOP_AUTHORS_SQL = SCORED_LINES_CTE + """
+SELECT day, rank, user_name, total_engagement, total_tweets FROM (
+  SELECT CAST(ts AS DATE) AS day, user_name, sum(likes + retweets)::BIGINT AS total_engagement,
+         count(*) AS total_tweets,
+         row_number() OVER (PARTITION BY CAST(ts AS DATE)
+                            ORDER BY sum(likes + retweets) DESC NULLS LAST, user_name ASC NULLS LAST) AS rank
+  FROM current_posts GROUP BY 1, 2
+) WHERE rank <= 10
+"""
+
+POST_VERSION_HISTORY_SQL = SCORED_LINES_CTE + """
+SELECT post_id, count(*) AS versions, count(DISTINCT text) AS distinct_texts,
+       arg_min(likes, seq) AS first_likes, arg_max(likes, seq) AS last_likes,
+       arg_max(likes, seq) - arg_min(likes, seq) AS likes_gain,
+       arg_min(ts, seq) AS first_ts, arg_max(ts, seq) AS last_ts,
+       count(DISTINCT coalesce(user_name, chr(0) || 'null')) > 1 AS author_changed
+FROM scored GROUP BY post_id HAVING count(*) >= 2
+"""

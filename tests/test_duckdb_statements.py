@@ -23,6 +23,11 @@ CASES = [
     (live_jobs.batch_hourly_sentiment, live_jobs.BATCH_HOURLY_SENTIMENT_SQL),
     (live_jobs.user_sentiment_mix, live_jobs.AUTHOR_CLASS_MIX_SQL),
     (live_jobs.label_flips, live_jobs.LABEL_FLIPS_SQL),
+    (live_jobs.daily_class_shares, live_jobs.CURRENT_DAILY_CLASS_SHARES_SQL),
+    (live_jobs.hourly_engagement_by_class, live_jobs.CURRENT_HOURLY_ENGAGEMENT_SQL),
+    (live_jobs.top_posts_by_class, live_jobs.CURRENT_TOP_POSTS_BY_CLASS_SQL),
+    (live_jobs.popular_users_by_day, live_jobs.CURRENT_DAILY_TOP_AUTHORS_SQL),
+    (live_jobs.post_version_history, live_jobs.POST_VERSION_HISTORY_SQL),
     (live_jobs.typed_posts, live_jobs.TYPED_POSTS_SQL),
     (live_jobs.parse_date_time, live_jobs.PARSED_DATE_TIME_SQL),
     (live_jobs.reject_posts, live_jobs.REJECTED_LINES_SQL),
