@@ -316,14 +316,14 @@ WHERE json_extract(l.progress, '$.numInputRows')::BIGINT > 0
 # Decoded message identities: one row per (topic, partition, offset) with the
 # parsed fields and the rejection reason (NULL when accepted).
 DECODED_MESSAGES_CTE = """
-WITH ids AS (
+WITH m_ids AS (
   SELECT topic, "partition", "offset", any_value(value) AS value
   FROM topic_messages GROUP BY topic, "partition", "offset"
-), s AS (
-  SELECT *, TRY(decode(value)) AS str FROM ids
-), p AS (
-  SELECT *, string_split(str, ',') AS parts FROM s
-), f AS (
+), m_s AS (
+  SELECT *, TRY(decode(value)) AS str FROM m_ids
+), m_p AS (
+  SELECT *, string_split(str, ',') AS parts FROM m_s
+), m_f AS (
   SELECT *, len(parts) AS n,
          regexp_replace(parts[1], '^\\s+|\\s+$', '', 'g') AS id_t,
          parts[2] AS author,
@@ -333,8 +333,8 @@ WITH ids AS (
          regexp_replace(parts[len(parts) - 2], '^\\s+|\\s+$', '', 'g') AS d_t,
          regexp_replace(parts[len(parts) - 1], '^\\s+|\\s+$', '', 'g') AS t_t,
          regexp_replace(parts[len(parts)], '^\\s+|\\s+$', '', 'g') AS sc_t
-  FROM p
-), v AS (
+  FROM m_p
+), m_v AS (
   SELECT *,
     CASE WHEN regexp_full_match(id_t, '[+-]?[0-9]+') THEN TRY_CAST(id_t AS BIGINT) END AS pid,
     CASE WHEN regexp_full_match(rt_t, '[+-]?[0-9]+') THEN TRY_CAST(rt_t AS BIGINT) END AS rt,
@@ -349,7 +349,7 @@ WITH ids AS (
               + CAST(split_part(t_t, ':', 3) AS INT) END AS secs,
     CASE WHEN regexp_full_match(sc_t, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
          THEN TRY_CAST(sc_t AS DOUBLE) END AS sc
-  FROM f
+  FROM m_f
 ), decoded AS (
   SELECT topic, "partition", "offset",
     CASE WHEN str IS NULL THEN 'bad_utf8'
@@ -362,7 +362,7 @@ WITH ids AS (
          WHEN dd IS NULL OR secs IS NULL THEN 'bad_date_time'
          WHEN sc IS NULL THEN 'bad_score' END AS reason,
     pid, NULLIF(author, '') AS author, body, rt, lk, dd, secs, sc
-  FROM v
+  FROM m_v
 ), archive AS (
   SELECT topic, "partition", "offset", pid AS post_id, author AS user_name, body AS text,
          rt AS retweets, lk AS likes, dd AS date,
@@ -460,3 +460,49 @@ SELECT sentiment, rank, user_name, tweet_count FROM (
   FROM archive GROUP BY sentiment, user_name
 ) WHERE rank <= 5
 """
+
+# Both stores in one statement: the archive CTE followed by the scored-lines CTE.
+_BOTH_STORES_CTE = DECODED_MESSAGES_CTE.rstrip() + ",\n" + live_jobs.SCORED_LINES_CTE.lstrip()[len("WITH"):]
+
+
+def _metric_sql(store: str) -> dict[str, str]:
+    eng = "(likes + retweets)"
+    return {
+        "Total Engagement (Likes + Retweets)": f"(SELECT sum({eng})::DOUBLE FROM {store})",
+        "Average Sentiment Score": f"(SELECT avg(score) FROM {store})",
+        "Average Tweets Per User": f"(SELECT count(*) / NULLIF(count(DISTINCT user_name), 0) FROM {store})",
+        "Average Likes Per Tweet": f"(SELECT avg(likes) FROM {store})",
+        "Average Retweets Per Tweet": f"(SELECT avg(retweets) FROM {store})",
+        "Avg Engagement for Positive Tweets": f"(SELECT avg({eng}) FROM {store} WHERE sentiment = 'positive')",
+        "Avg Engagement for Negative Tweets": f"(SELECT avg({eng}) FROM {store} WHERE sentiment = 'negative')",
+        "Avg Tweets per Active User": f"(SELECT avg(n) FROM (SELECT count(*) AS n FROM {store} GROUP BY user_name))",
+    }
+
+
+def _comparison_sql(metrics) -> str:
+    a, b = _metric_sql("archive"), _metric_sql("current_posts")
+    rows = "\nUNION ALL\n".join(
+        f"SELECT '{m}' AS metric, {a[m]}::DOUBLE AS batch_value, {b[m]}::DOUBLE AS stream_value" for m in metrics
+    )
+    return _BOTH_STORES_CTE + rows
+
+
+ARCHIVE_LIVE_COMPARISON_SQL = _comparison_sql(C.OVERVIEW + C.ENGAGEMENT)
+COMPARISON_OVERVIEW_SQL = _comparison_sql(C.OVERVIEW)
+COMPARISON_ENGAGEMENT_SQL = _comparison_sql(C.ENGAGEMENT)
+
+STORE_POST_DIFF_SQL = _BOTH_STORES_CTE + """
+SELECT coalesce(a.post_id, l.post_id) AS post_id, CASE WHEN l.post_id IS NULL THEN 'archive_only' ELSE 'live_only' END AS side
+FROM (SELECT DISTINCT post_id FROM archive) a FULL JOIN (SELECT post_id FROM current_posts) l USING (post_id)
+WHERE a.post_id IS NULL OR l.post_id IS NULL
+"""
+
+SCORE_DISAGREEMENT_SQL = _BOTH_STORES_CTE + """
+SELECT a.post_id, a.score AS archive_score, a.sentiment AS archive_sentiment,
+       l.score AS live_score, l.sentiment AS live_sentiment
+FROM (
+  SELECT * FROM archive
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY ts DESC, "offset" DESC, "partition" DESC, topic DESC) = 1
+) a JOIN current_posts l USING (post_id)
+WHERE a.sentiment IS DISTINCT FROM l.sentiment
+"""

@@ -28,6 +28,11 @@ CASES = [
     (live_jobs.top_posts_by_class, live_jobs.CURRENT_TOP_POSTS_BY_CLASS_SQL),
     (live_jobs.popular_users_by_day, live_jobs.CURRENT_DAILY_TOP_AUTHORS_SQL),
     (live_jobs.post_version_history, live_jobs.POST_VERSION_HISTORY_SQL),
+    (archive_jobs.archive_live_comparison, archive_jobs.ARCHIVE_LIVE_COMPARISON_SQL),
+    (archive_jobs.comparison_overview, archive_jobs.COMPARISON_OVERVIEW_SQL),
+    (archive_jobs.comparison_engagement, archive_jobs.COMPARISON_ENGAGEMENT_SQL),
+    (archive_jobs.store_post_diff, archive_jobs.STORE_POST_DIFF_SQL),
+    (archive_jobs.score_disagreement, archive_jobs.SCORE_DISAGREEMENT_SQL),
     (live_jobs.typed_posts, live_jobs.TYPED_POSTS_SQL),
     (live_jobs.parse_date_time, live_jobs.PARSED_DATE_TIME_SQL),
     (live_jobs.reject_posts, live_jobs.REJECTED_LINES_SQL),
