@@ -73,7 +73,12 @@ def balanced(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     rows are dealt round-robin over `min_partitions` (default: the session's
     parallelism) first.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) leave the split to the server.
+        return df
+    if have >= want:
         return df
     return df.repartition(want)
