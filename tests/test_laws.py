@@ -59,3 +59,14 @@ def test_delimited_codec_round_trips(spark, texts):
         assert got[i]["reason"] is None
         assert got[i]["text"] == t
         assert got[i]["score"] == 0.1234
+
+
+def test_snapshot_fold_and_export_equal_current_posts(spark, sf_small):
+    from postpulse.plans import table_jobs
+
+    current = sorted(live_jobs.current_posts(spark, sf_small).collect())
+    assert sorted(table_jobs.snapshot_fold(spark, sf_small).collect()) == current
+    assert sorted(table_jobs.snapshot_fold(spark, sf_small, batches_per_fold=2).collect()) == current
+    exported = table_jobs.jdbc_export(spark, sf_small)
+    assert exported.count() == len(current)
+    assert sorted(r["post_id"] for r in exported.collect()) == sorted(r["post_id"] for r in current)
