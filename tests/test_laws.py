@@ -70,3 +70,32 @@ def test_snapshot_fold_and_export_equal_current_posts(spark, sf_small):
     exported = table_jobs.jdbc_export(spark, sf_small)
     assert exported.count() == len(current)
     assert sorted(r["post_id"] for r in exported.collect()) == sorted(r["post_id"] for r in current)
+
+
+def test_approximations_stay_within_tolerance(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    cur = live_jobs.current_posts(spark, folder)
+    arc = archive_jobs.archive(spark, folder)
+    est = {r["store"]: r["distinct_authors"] for r in archive_jobs.approx_distinct_authors(spark, folder).collect()}
+    for store, df in (("archive", arc), ("live", cur)):
+        exact = df.filter(F.col("user_name").isNotNull()).select("user_name").distinct().count()
+        assert abs(est[store] - exact) <= 0.05 * exact
+
+    posts = cur.select("sentiment", (F.col("likes") + F.col("retweets")).alias("e")).collect()
+    for row in archive_jobs.approx_engagement_quantiles(spark, folder).collect():
+        values = sorted(p["e"] for p in posts if p["sentiment"] == row["sentiment"])
+        n = len(values)
+        assert row["n_posts"] == n
+        for q, col in ((0.5, "q50"), (0.9, "q90"), (0.99, "q99")):
+            lo = sum(1 for v in values if v < row[col])
+            hi = sum(1 for v in values if v <= row[col])
+            target = q * n
+            assert row[col] in values
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+    lines = live_jobs.validate_posts(spark, folder)
+    total = lines.count()
+    counts = {r["user_name"]: r["count"] for r in lines.filter(F.col("user_name").isNotNull()).groupBy("user_name").count().collect()}
+    heavy = {r["user_name"]: r["line_count"] for r in archive_jobs.approx_top_authors(spark, folder).collect()}
+    assert {u for u, c in counts.items() if c >= 0.01 * total} <= set(heavy)
+    assert all(counts[u] >= 0.005 * total and abs(c - counts[u]) <= 0.001 * total for u, c in heavy.items())
