@@ -17,8 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternating star contraction: every node hands its larger neighbours to its
     smallest neighbour, then every node hands its smaller neighbours there too,
-    until only stars around the smallest nodes are left.  The number of passes
-    grows with the logarithm of the longest path.  Each pass is cut off by a
+    until only stars around the smallest nodes are left.  Links that are stars
+    already take no pass, and the number of passes grows with the logarithm of
+    the longest path.  Each pass is cut off by a
     reliable checkpoint, so lost executors do not repeat earlier passes.
     """
     ensure_checkpoint_dir(links.sparkSession)
@@ -29,9 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    before = None
-    while (now := _fingerprint(stars)) != before:
-        before = now
+    while not _all_stars(stars):
         stars = _small_star(_large_star(stars)).checkpoint()
     roots = stars.select(F.col("lo").alias("node")).distinct()
     return stars.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(
@@ -39,8 +38,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprint(stars: DataFrame) -> tuple:
-    return tuple(stars.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(hi, lo))")).first())
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node either has one smaller neighbour or is the smallest of its own."""
+    ends = links.select(F.col("hi").alias("node"), "lo").union(links.select("lo", F.lit(None)))
+    nodes = ends.groupBy("node").agg(
+        F.min("lo").alias("low"), F.max("lo").alias("high"), F.count_if(F.col("lo").isNull()).alias("below")
+    )
+    return nodes.where("low < high or (low is not null and below > 0)").isEmpty()
 
 
 def _large_star(stars: DataFrame) -> DataFrame:

@@ -84,19 +84,11 @@ def similar_text_classes(
     hubs = hubs.join(sizes, "hub").withColumn("part", F.xxhash64("hub", F.expr("block % blocks")))
     first = hubs.select("part", "id").union(hubs.select("part", F.col("hub").alias("id")).distinct())
     links = _joined(first.withColumn("component", F.col("id")), sets, percent).checkpoint()
-    known = connected_components(links).withColumnRenamed("node", "id")
+    known = links.groupBy("id").agg(F.min("component").alias("component"))
 
     # ... then the groups that are not connected by that are joined in full.
     placed = members.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("route").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = placed.join(mixed.where("low < high").select("route"), "route")
-    placed = placed.withColumn("blocks", F.ceil(F.col("members") / BLOCK)).withColumn(
-        "block", F.pmod(F.xxhash64("id"), F.col("blocks"))
-    )
-    placed = placed.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    rest = placed.select(
-        F.xxhash64("route", F.least("block", "other"), F.greatest("block", "other")).alias("part"), "id", "component"
-    )
+    rest = _open_parts(placed.select("route", "id", "component"))
     known = connected_components(links.union(_joined(rest, sets, percent)))
 
     named = classes.select("shingles", F.col("id").alias("node")).join(known, "node", "left")
@@ -106,6 +98,41 @@ def similar_text_classes(
     )
 
 
+def _open_parts(placed: DataFrame) -> DataFrame:
+    """(part, id, component): what tasks compare so that every unconnected pair of a route meets.
+
+    Routes with the same main component are one group.  Its members know each
+    other, so a block of them only meets blocks of the other sets, which also
+    meet among themselves.
+    """
+    counts = placed.groupBy("route", "component").agg(F.count(F.lit(1)).alias("n"))
+    mains = counts.groupBy("route").agg(
+        F.max_by("component", F.struct("n", -F.col("component"))).alias("main"),
+        F.max("n").alias("most"),
+        F.count(F.lit(1)).alias("components"),
+    )
+    rows = placed.join(mains.where("components > 1"), "route").select(
+        F.when(F.col("most") > 1, F.xxhash64("main")).otherwise(F.col("route")).alias("group"),
+        "id", "component", (F.col("component") != F.col("main")).alias("loose"),
+    ).distinct()
+    sizes = rows.groupBy("group").agg(
+        F.ceil(F.count_if(~F.col("loose")) / BLOCK).alias("mains"), F.ceil(F.count_if("loose") / BLOCK).alias("others")
+    )
+    rows = rows.join(sizes, "group").withColumn(
+        "own", F.pmod(F.xxhash64("id"), F.when(F.col("loose"), F.col("others")).otherwise(F.col("mains")))
+    )
+    mains, others = F.expr("sequence(0L, mains - 1)"), F.expr("sequence(0L, others - 1)")
+    group, own = F.col("group"), F.col("own")
+    with_main = F.transform(mains, lambda block: F.xxhash64(group, own, block))
+    with_other = F.transform(
+        F.filter(others, lambda block: block != own),
+        lambda block: F.xxhash64(group, F.lit("others"), F.least(own, block), F.greatest(own, block)),
+    )
+    from_main = F.transform(others, lambda block: F.xxhash64(group, block, own))
+    parts = F.when(F.col("loose"), F.concat(with_main, with_other)).otherwise(from_main)
+    return rows.select(F.explode(parts).alias("part"), "id", "component")
+
+
 def _sketch(batches: Iterator[pd.DataFrame], words: int, bands: int) -> Iterator[pd.DataFrame]:
     """Size, identity and routes of each text's set; a route is a band of ROWS equal minimum values."""
     from hashlib import blake2b
@@ -136,10 +163,10 @@ def _sets(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]
 
 
 def _joined(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect the similar sets of each `part` of (part, id, component)."""
+    """(id, component): components that a `part` of (part, id, component) links, each with the smallest it reaches."""
     rows = groups.join(sets, "id").repartition("part").sortWithinPartitions("part")
-    return rows.select("part", "id", "component", "hashes").mapInPandas(
-        lambda batches: _join_parts(batches, percent), "a long, b long"
+    return rows.select("part", "component", "hashes").mapInPandas(
+        lambda batches: _join_parts(batches, percent), "id long, component long"
     )
 
 
@@ -155,16 +182,15 @@ def _join_parts(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.Da
 
 
 def _links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    part, ids, component = (rows[c].to_numpy() for c in ("part", "id", "component"))
+    part, component = rows["part"].to_numpy(), rows["component"].to_numpy()
     edges = np.flatnonzero(np.diff(part)) + 1
-    found: list[tuple[int, int]] = []
+    found = [np.zeros((0, 2), dtype=np.int64)]
     hashes = rows["hashes"].array
     for low, high in zip([0, *edges], [*edges, len(part)]):
         if high - low > 1:
             sets = [np.frombuffer(h, dtype=np.uint64) for h in hashes[low:high]]
-            pairs = tree_join(sets, component[low:high], percent)
-            found += [(int(ids[low + i]), int(ids[low + j])) for i, j in pairs]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+            found.append(tree_join(sets, component[low:high], percent))
+    return pd.DataFrame(np.concatenate(found), columns=["id", "component"])
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -177,27 +203,32 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def tree_join(sets: list[np.ndarray], component: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Pairs of similar sets that, with the components given, connect all similar sets.
+def tree_join(sets: list[np.ndarray], component: np.ndarray, percent: int) -> np.ndarray:
+    """Rows (component, smaller component) that connect all similar sets.
 
-    `component` says which sets are known to be connected already.
+    `component` names what each set is known to be connected with; sets of one
+    component are not compared again.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
-    label = np.unique(component, return_inverse=True)[1][order]
+    known, label = np.unique(component, return_inverse=True)
+    label = label[order]
     sets = [sets[i] for i in order]
-    links = []
     first, second = _walk(_tree(sets), percent) if len(sets) > 2 else (np.array([0]), np.array([1]))
     by_first = np.argsort(first, kind="stable")
     first, second = first[by_first], second[by_first]
     starts = np.searchsorted(first, np.arange(len(sets) + 1))
+    merged = np.arange(len(known))
     for i in range(len(sets)):
         others = second[starts[i] : starts[i + 1]]
         while len(others := others[label[others] != label[i]]):
             j, others = others[0], others[1:]
             if similar(sets[i], sets[j], percent):
-                links.append((order[i], order[j]))
-                label[label == label[j]] = label[i]
-    return links
+                keep, drop = sorted((label[i], label[j]))
+                label[label == drop] = keep
+                merged[merged == drop] = keep
+    # `known` is sorted, so the label kept is the smallest name.
+    moved = merged != np.arange(len(known))
+    return np.column_stack((known[moved], known[merged[moved]]))
 
 
 def _tree(sets: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
