@@ -52,7 +52,8 @@ def with_next(rows: DataFrame, order: str, columns: list[str]) -> DataFrame:
 
     Rows are dealt into ranges of `order`, each sorted on its own; the first row
     of a range is also sent to the end of the range before.  `order` must not be
-    null.  The bounds are one value for each shuffle partition at most.
+    null.  There are no more ranges than shuffle partitions, so the table of their
+    first rows is small enough for every task.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [k / parts for k in range(1, parts)] or [0.5]
@@ -63,7 +64,7 @@ def with_next(rows: DataFrame, order: str, columns: list[str]) -> DataFrame:
     ranges = Window.orderBy("_range")
     before = F.coalesce(F.lag("_range").over(ranges), F.max("_range").over(Window.partitionBy()))
     first = first.select("_first", before.alias("_before"))
-    guests = dealt.join(first, F.col(order) == F.col("_first")).withColumn("_range", F.col("_before"))
+    guests = dealt.join(F.broadcast(first), F.col(order) == F.col("_first")).withColumn("_range", F.col("_before"))
     both = dealt.withColumn("_guest", F.lit(False)).union(
         guests.select(*rows.columns, "_range", F.lit(True).alias("_guest"))
     )
