@@ -56,9 +56,3 @@ class ScorerSettings:
 
 
 DEFAULT_SCORER = ScorerSettings()
-
-# Dimension tables collected to the driver must stay below this many rows.
-MAX_DIMENSION_ROWS = 100_000
-
-# File tables joined by broadcast must stay below this many rows.
-MAX_BROADCAST_FILES = 2_000_000

@@ -126,7 +126,7 @@ def decode_delimited(messages: DataFrame) -> DataFrame:
         {
             "_n": n,
             "_id_txt": strip_ws(F.element_at("_parts", 1)),
-            "_user": F.element_at("_parts", 2),
+            "_user": F.get("_parts", 1),
             "_text": F.when(n >= MESSAGE_FIELDS, F.array_join(F.slice("_parts", 3, n - 7), ",")),
             "_rt_txt": strip_ws(F.when(n >= MESSAGE_FIELDS, F.element_at("_parts", -5))),
             "_lk_txt": strip_ws(F.when(n >= MESSAGE_FIELDS, F.element_at("_parts", -4))),

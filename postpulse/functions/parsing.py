@@ -30,12 +30,6 @@ def strip_ws(c) -> Column:
     return F.regexp_replace(_col(c), f"^{WHITESPACE}+|{WHITESPACE}+$", "")
 
 
-def is_blank(c) -> Column:
-    """True for null, empty or all-white-space text."""
-    c = _col(c)
-    return c.isNull() | (strip_ws(c) == F.lit(""))
-
-
 def strict_long(c) -> Column:
     """Trimmed text read as a decimal 64-bit integer (optional sign, ASCII digits).
 
@@ -53,7 +47,9 @@ def long_of_trimmed(t) -> Column:
 def strict_double(c) -> Column:
     """Trimmed text read as a finite decimal number, else null (NaN and inf reject)."""
     t = strip_ws(c)
-    return F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("double"))
+    number = F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("double"))
+    # Text like 1e999 is a decimal number, but too large for a double.
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
 
 
 def split_timestamp(c) -> tuple[Column, Column]:
@@ -100,12 +96,6 @@ def _time_parts(time_text) -> tuple[Column, Column, Column, Column]:
     return ok, h, mi, s
 
 
-def parse_time(time_text) -> Column:
-    """`H:m:s` with one or two digits each, as zero-padded `HH:mm:ss` text, else null."""
-    ok, h, mi, s = _time_parts(time_text)
-    return F.when(ok, F.format_string("%02d:%02d:%02d", h, mi, s))
-
-
 def parse_date_time(date_text, time_text) -> tuple[Column, Column, Column]:
     """(date, time text, UTC timestamp); the timestamp is null if either part fails.
 
@@ -125,12 +115,6 @@ def parse_date_time(date_text, time_text) -> tuple[Column, Column, Column]:
     return date, time, ts
 
 
-def parse_post_timestamp(c) -> Column:
-    """Timestamp text of a post line to a UTC timestamp, null when it does not parse."""
-    date_text, time_text = split_timestamp(c)
-    return parse_date_time(date_text, time_text)[2]
-
-
 def strip_newlines(c, replacement: str = "") -> Column:
     """Replace each CRLF pair, lone CR and lone LF by `replacement`; null stays null."""
     return F.regexp_replace(_col(c), "\r\n|\r|\n", replacement.replace("\\", "\\\\").replace("$", "\\$"))

@@ -60,12 +60,6 @@ def archive_rows(messages: DataFrame) -> DataFrame:
     )
 
 
-def archive_quarantine(messages: DataFrame) -> DataFrame:
-    """Rejected message identities (headers excluded) with their reason."""
-    decoded = decode_messages(dedup_messages(messages))
-    return decoded.filter(F.col("reason").isNotNull() & (F.col("reason") != F.lit("header")))
-
-
 def label_messages(messages: DataFrame) -> DataFrame:
     """Each accepted message identity labelled by its own score, and whether the topic agrees."""
     decoded = decode_messages(dedup_messages(messages)).filter(F.col("reason").isNull())

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import MAX_BROADCAST_FILES
 from .intake import (
     LINE_KEY,
     RAW_COLUMNS,
@@ -61,10 +60,7 @@ def line_order(feed: DataFrame) -> DataFrame:
     from this scan.
     """
     keys = distinct_lines(feed).filter(F.col("reason").isNull()).select("landed_at", *LINE_KEY)
-    batches = file_batches(feed)
-    if batches.count() <= MAX_BROADCAST_FILES:
-        batches = F.broadcast(batches)
-    keyed = keys.join(batches, ["landed_at", "src_file"])
+    keyed = keys.join(file_batches(feed), ["landed_at", "src_file"])
     return row_number_by(keyed.select("src_file", "line_no", "batch_id"), ["batch_id", "line_no"], "seq")
 
 
@@ -76,15 +72,28 @@ def scored_lines(feed: DataFrame, lexicon: DataFrame, modifiers: DataFrame, tabl
     array element and its tokens in the others, and the aggregation by line
     key returns the fields once, the number of copies and the score.
     """
-    typed = typed_lines(feed)
+    typed = typed_lines(feed).filter(F.col("reason").isNull())
     carry = [*RAW_COLUMNS, *TYPED_COLUMNS]
     lines = collapse_and_score(typed, LINE_KEY, carry, tables or scorer_tables(lexicon, modifiers))
-    accepted = lines.filter(F.col("reason").isNull())
-    return accepted.select(*LINE_KEY, "landed_at", *typed_columns(), "copies", "score").withColumn(
+    return lines.select(*LINE_KEY, "landed_at", *typed_columns(), "copies", "score").withColumn(
         "sentiment", label("score")
     )
 
 
+def arrived_lines(feed: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Distinct accepted, scored lines; `seq` orders them by arrival without numbering them.
+
+    Enough for everything that only asks which version came first or last.
+    """
+    scored = scored_lines(feed, lexicon, modifiers)
+    return scored.withColumn("seq", F.struct("landed_at", *LINE_KEY))
+
+
+def batched_lines(feed: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Distinct accepted, scored lines with the `batch_id` of their file."""
+    return scored_lines(feed, lexicon, modifiers).join(file_batches(feed), ["landed_at", "src_file"])
+
+
 def live_lines(feed: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     """Distinct accepted, scored lines with `seq`, `batch_id` and `copies`."""
     scored = scored_lines(feed, lexicon, modifiers)

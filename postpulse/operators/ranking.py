@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import MAX_BROADCAST_FILES
 from ..session import ensure_checkpoint_dir, shuffle_partitions
 
 
@@ -42,25 +41,3 @@ def row_number_by(df: DataFrame, keys: Sequence[str], name: str, partitions: int
         *[F.col(c) for c in df.columns],
         (F.col("_before") + F.col("_mid") - F.col("_first") + F.lit(1)).alias(name),
     )
-
-
-def dense_rank_by(
-    df: DataFrame,
-    keys: Sequence[str],
-    name: str,
-    start: int = 1,
-    max_broadcast_rows: int = MAX_BROADCAST_FILES,
-) -> DataFrame:
-    """Add `name` = dense rank of `keys` over the whole DataFrame, from `start`.
-
-    Distinct keys are numbered with :func:`row_number_by` and joined back.  The
-    key table is broadcast only when its counted size is below the bound;
-    otherwise the join is planned by Spark (and split by AQE if a key is hot).
-    """
-    distinct = df.select(*keys).distinct()
-    ranked = row_number_by(distinct, keys, name)
-    if start != 1:
-        ranked = ranked.withColumn(name, F.col(name) + F.lit(start - 1))
-    if ranked.count() <= max_broadcast_rows:
-        ranked = F.broadcast(ranked)
-    return df.join(ranked, list(keys))

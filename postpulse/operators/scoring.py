@@ -18,8 +18,8 @@ modifier words from a modifier table):
   normalised to ``s / sqrt(s^2 + 15)``, rounded half away from zero.
 
 Plan: tokens and their three predecessors are built inside the row's array,
-``inline`` turns them into rows, and the lexicon and modifier tables (fixed
-size, counted before they are broadcast) are joined by hash.  Only lexicon
+``inline`` turns them into rows, and the lexicon and modifier tables are
+joined.  Only lexicon
 hits survive the first join, so the modifier joins see few rows.  Sums are
 aggregated back by the line key with a map-side partial aggregation; when the
 input is already hash-partitioned by that key no exchange of the text is
@@ -33,7 +33,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_SCORER, MAX_DIMENSION_ROWS, ScorerSettings
+from ..config import DEFAULT_SCORER, ScorerSettings
 from ..functions.parsing import WHITESPACE, strip_ws
 
 _PUNCT_ENDS = r"^\p{Punct}+|\p{Punct}+$"
@@ -60,19 +60,6 @@ def load_modifiers(modifiers: DataFrame) -> DataFrame:
     )
 
 
-def bounded_local(df: DataFrame, what: str, limit: int = MAX_DIMENSION_ROWS) -> DataFrame:
-    """A small dimension table as an in-plan local relation, with its size bound proven.
-
-    At most `limit` + 1 rows are fetched; more than `limit` raises.  The
-    returned DataFrame carries its rows in the plan, so joins broadcast it
-    without rescanning or re-aggregating the source.
-    """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it cannot be broadcast")
-    return df.sparkSession.createDataFrame(rows, df.schema)
-
-
 def tokens(text: Column | str) -> Column:
     """Scorer tokens of a text, in order."""
     t = F.col(text) if isinstance(text, str) else text
@@ -95,98 +82,17 @@ def exclamations(text: Column | str) -> Column:
 
 
 def scorer_tables(lexicon: DataFrame, modifiers: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Broadcastable lexicon (modifier words removed), modifier table and contrast words.
+    """Lexicon (modifier words removed), modifier table and contrast words.
 
     Load them once and pass the result as `tables=` to score many inputs
-    (for example every micro-batch of a stream) without reloading.
+    (for example every micro-batch of a stream).  Spark broadcasts the tables
+    when they are small enough, and shuffles them otherwise.
     """
-    mods = bounded_local(load_modifiers(modifiers), "modifier table")
-    # The raw table's row count bounds the normalised lexicon.
-    rows = lexicon.count()
-    if rows > MAX_DIMENSION_ROWS:
-        raise ValueError(f"lexicon has {rows} rows; more than {MAX_DIMENSION_ROWS} cannot be broadcast")
+    mods = load_modifiers(modifiers)
     # Modifier words give 0 even if the lexicon lists them.
-    lex = load_lexicon(lexicon).join(F.broadcast(mods), "token", "left_anti").select("token", "valence")
-    contrast_words = [r["token"] for r in mods.collect() if r["kind"] == "contrast"]
-    return F.broadcast(lex), F.broadcast(mods), contrast_words
-
-
-def token_contributions(
-    rows: DataFrame,
-    key: Sequence[str],
-    lexicon: DataFrame,
-    modifiers: DataFrame,
-    text: str = "text",
-    out: str = "_contrib",
-    settings: ScorerSettings = DEFAULT_SCORER,
-    tables: tuple | None = None,
-) -> DataFrame:
-    """(key..., out): one row per lexicon hit with its weighted valence.
-
-    The sum of `out` over a text's rows is the text's raw sentiment sum s.
-    Rows stay in their input partition: the lexicon and modifier tables are
-    broadcast, so no exchange happens here.
-    """
-    lex_small, mods_small, contrast_words = tables or scorer_tables(lexicon, modifiers)
-    if contrast_words:
-        contrast_at = F.array_min(
-            F.filter(
-                F.transform(F.col("_toks"), lambda x, i: F.when(F.lower(x).isin(contrast_words), i)),
-                lambda p: p.isNotNull(),
-            )
-        )
-    else:
-        contrast_at = F.lit(None).cast("int")
-    prepared = rows.select(*key, tokens(text).alias("_toks")).withColumns(
-        {
-            "_caps_mixed": F.exists(F.col("_toks"), _is_all_caps)
-            & F.exists(F.col("_toks"), lambda x: x != F.upper(x)),
-            "_contrast_at": contrast_at,
-        }
-    )
-    token_rows = prepared.select(
-        *key,
-        "_caps_mixed",
-        "_contrast_at",
-        F.inline(
-            F.transform(
-                F.col("_toks"),
-                lambda x, i: F.struct(
-                    i.alias("pos"),
-                    x.alias("tok"),
-                    F.lower(F.get(F.col("_toks"), i - 1)).alias("p1"),
-                    F.lower(F.get(F.col("_toks"), i - 2)).alias("p2"),
-                    F.lower(F.get(F.col("_toks"), i - 3)).alias("p3"),
-                ),
-            )
-        ),
-    )
-    hits = token_rows.join(lex_small, F.lower(F.col("tok")) == lex_small["token"], "inner").drop("token")
-    for d in (1, 2, 3):
-        m = mods_small.select(
-            F.col("token").alias(f"_m{d}_token"),
-            F.col("kind").alias(f"_m{d}_kind"),
-            F.col("scalar").alias(f"_m{d}_scalar"),
-        )
-        hits = hits.join(F.broadcast(m), F.col(f"p{d}") == F.col(f"_m{d}_token"), "left")
-
-    v0 = F.col("valence")
-    v1 = v0 + F.when(_is_all_caps(F.col("tok")) & F.col("_caps_mixed"), F.signum(v0) * settings.caps_boost).otherwise(0.0)
-    degree = F.lit(0.0)
-    negation = F.lit(1.0)
-    for d, weight in zip((1, 2, 3), settings.distance_weights):
-        kind = F.col(f"_m{d}_kind")
-        scalar = F.col(f"_m{d}_scalar")
-        degree = degree + F.when(kind.isin("booster", "dampener"), scalar * weight).otherwise(0.0)
-        negation = negation * F.when(kind == F.lit("negator"), scalar).otherwise(1.0)
-    v3 = (v1 + degree * F.signum(v1)) * negation
-    contrast = (
-        F.when(F.col("_contrast_at").isNull(), F.lit(1.0))
-        .when(F.col("pos") < F.col("_contrast_at"), F.lit(settings.contrast_before))
-        .when(F.col("pos") > F.col("_contrast_at"), F.lit(settings.contrast_after))
-        .otherwise(F.lit(0.0))
-    )
-    return hits.select(*key, (v3 * contrast).alias(out))
+    lex = load_lexicon(lexicon).join(mods, "token", "left_anti").select("token", "valence")
+    contrast_words = [r["token"] for r in mods.filter(F.col("kind") == "contrast").select("token").collect()]
+    return lex, mods, contrast_words
 
 
 def collapse_and_score(
@@ -201,8 +107,8 @@ def collapse_and_score(
 
     Every row becomes an array: one element carrying the row's `carry`
     columns, then one element per token with its three predecessors.
-    ``inline`` turns the array into rows in place, the broadcast lexicon and
-    modifier tables are joined by hash, and a single aggregation by `key`
+    ``inline`` turns the array into rows in place, the lexicon and modifier
+    tables are joined, and a single aggregation by `key`
     (partial before the shuffle) returns each key once with its `carry`
     columns, `copies` (rows sharing the key, which are copies of one line)
     and `score`.  The text is read and shuffled once.
@@ -257,7 +163,7 @@ def collapse_and_score(
             F.col("kind").alias(f"_m{d}_kind"),
             F.col("scalar").alias(f"_m{d}_scalar"),
         )
-        hits = hits.join(F.broadcast(m), F.col(f"p{d}") == F.col(f"_m{d}_token"), "left")
+        hits = hits.join(m, F.col(f"p{d}") == F.col(f"_m{d}_token"), "left")
     contrib = _contribution(settings)
     is_row = F.col("pos") < 0
     agg = hits.groupBy(*key).agg(
@@ -266,7 +172,8 @@ def collapse_and_score(
         F.sum(F.when(~is_row, contrib)).alias("_s"),
         F.max("_bangs").alias("_bangs"),
     )
-    s = F.coalesce(F.col("_s") / F.col("copies"), F.lit(0.0))
+    # Valences that cancel out leave a rounding error, which must not count as a mood.
+    s = F.round(F.coalesce(F.col("_s") / F.col("copies"), F.lit(0.0)), 10)
     s2 = s + F.signum(s) * F.col("_bangs") * settings.exclamation_boost
     score = F.round(s2 / F.sqrt(s2 * s2 + F.lit(settings.normalization_alpha)), settings.places)
     return agg.withColumn("score", score).drop("_s", "_bangs")
@@ -280,9 +187,10 @@ def _contribution(settings: ScorerSettings) -> Column:
     negation = F.lit(1.0)
     for d, weight in zip((1, 2, 3), settings.distance_weights):
         kind = F.col(f"_m{d}_kind")
+        # A modifier without a scalar changes nothing.
         scalar = F.col(f"_m{d}_scalar")
-        degree = degree + F.when(kind.isin("booster", "dampener"), scalar * weight).otherwise(0.0)
-        negation = negation * F.when(kind == F.lit("negator"), scalar).otherwise(1.0)
+        degree = degree + F.when(kind.isin("booster", "dampener") & scalar.isNotNull(), scalar * weight).otherwise(0.0)
+        negation = negation * F.when((kind == F.lit("negator")) & scalar.isNotNull(), scalar).otherwise(1.0)
     v3 = (v1 + degree * F.signum(v1)) * negation
     contrast = (
         F.when(F.col("_contrast_at").isNull(), F.lit(1.0))
@@ -293,36 +201,6 @@ def _contribution(settings: ScorerSettings) -> Column:
     return v3 * contrast
 
 
-def compound(raw_sum: Column, text: Column | str, settings: ScorerSettings = DEFAULT_SCORER) -> Column:
-    """Final score from a text's raw sum: '!' emphasis, normalisation, rounding."""
-    s = F.coalesce(raw_sum, F.lit(0.0))
-    bangs = F.least(exclamations(text), F.lit(settings.max_exclamations))
-    s2 = s + F.signum(s) * bangs * settings.exclamation_boost
-    return F.round(s2 / F.sqrt(s2 * s2 + F.lit(settings.normalization_alpha)), settings.places)
-
-
-def score_text(
-    rows: DataFrame,
-    key: Sequence[str],
-    lexicon: DataFrame,
-    modifiers: DataFrame,
-    text: str = "text",
-    out: str = "score",
-    settings: ScorerSettings = DEFAULT_SCORER,
-) -> DataFrame:
-    """Add column `out` = compound score of `text` to `rows`, whose `key` is unique.
-
-    `lexicon` is the raw lexicon table (token, valence); `modifiers` the raw
-    modifier table (token, kind, scalar).  Sums are joined back to the rows by
-    key; when `rows` is already hash-partitioned by `key` neither side of the
-    join is shuffled again.
-    """
-    contrib = token_contributions(rows, key, lexicon, modifiers, text, "_contrib", settings)
-    sums = contrib.groupBy(*key).agg(F.sum("_contrib").alias("_s"))
-    joined = rows.join(sums.hint("shuffle_hash"), list(key), "left")
-    return joined.withColumn(out, compound(F.col("_s"), text, settings)).drop("_s")
-
-
 def label(score: Column | str, upper: bool = False) -> Column:
     """positive from +0.05, negative to -0.05 (both inclusive), else neutral."""
     from ..config import NEGATIVE, NEGATIVE_TO, NEUTRAL, POSITIVE, POSITIVE_FROM

@@ -206,7 +206,7 @@ def archive_report_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stores(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return archive(spark, folder), live_jobs.current_posts(spark, folder)
+    return archive(spark, folder), live_jobs.latest_posts(spark, folder)
 
 
 def comparison_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,7 +226,8 @@ def archive_live_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_post_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Posts present in only one of the two stores."""
-    return C.store_post_diff(*_stores(spark, folder))
+    posts = accepted_lines(_tables(spark, folder).post_feed)
+    return C.store_post_diff(archive(spark, folder), posts)
 
 
 def score_disagreement(spark: SparkSession, folder: str) -> DataFrame:

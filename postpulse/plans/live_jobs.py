@@ -13,20 +13,12 @@ from ..operators import intake, live, reports
 from ..operators.scoring import load_lexicon
 from ..session import prepare
 from ..sources.sinks import stored
-from ..sources.tables import Tables, balanced
-
-
-class _Inputs(Tables):
-    """Input tables; the post lines are spread over the cluster before per-row work."""
-
-    @property
-    def post_feed(self) -> DataFrame:
-        return balanced(super().__getattr__("post_feed"))
+from ..sources.tables import Tables
 
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
     prepare(spark)
-    return _Inputs(spark, folder)
+    return Tables(spark, folder)
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,8 +26,19 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return live.live_lines(t.post_feed, t.lexicon, t.modifiers)
 
 
-def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return live.current_posts_from_lines(_lines(spark, folder))
+def _arrived(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return live.arrived_lines(t.post_feed, t.lexicon, t.modifiers)
+
+
+def _batched(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return live.batched_lines(t.post_feed, t.lexicon, t.modifiers)
+
+
+def latest_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current posts for reports: their first_seq and last_seq are order keys, not numbers."""
+    return live.current_posts_from_lines(_arrived(spark, folder))
 
 
 # ------------------------------------------------------------------- intake
@@ -66,9 +69,10 @@ def strip_newlines(spark: SparkSession, folder: str, replacement: str = "") -> D
     return intake.strip_text_newlines(_tables(spark, folder).post_feed, replacement)
 
 
-def validate_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted lines, typed, with their arrival order `seq` (copies repeated)."""
+def validate_posts(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Accepted lines, typed, with their arrival order `seq` (copies repeated); rejected ones go to a quarantine."""
     t = _tables(spark, folder)
+    stored(intake.reject_posts(t.post_feed), "quarantine", target=quarantine)
     lines = intake.accepted_lines(t.post_feed)
     order = live.line_order(t.post_feed)
     keyed = lines.join(order.hint("shuffle_hash"), list(intake.LINE_KEY))
@@ -105,10 +109,10 @@ def route_posts(spark: SparkSession, folder: str) -> DataFrame:
     return _lines(spark, folder).select("seq", "post_id", "score", F.col("sentiment").alias("topic"))
 
 
-def live_scored(spark: SparkSession, folder: str) -> DataFrame:
+def live_scored(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Every accepted line, scored, labelled and stamped with its batch."""
     t = _tables(spark, folder)
-    return stored(live.live_scored(t.post_feed, t.lexicon, t.modifiers), "live-scored", ["batch_id"])
+    return stored(live.live_scored(t.post_feed, t.lexicon, t.modifiers), "live-scored", ["batch_id"], target)
 
 
 def entry_hourly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,85 +129,85 @@ def entry_hourly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ current posts
 
 
-def current_posts(spark: SparkSession, folder: str) -> DataFrame:
+def current_posts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """One current row per post: first author and text, latest everything else (stored whole)."""
-    return stored(_current(spark, folder), "current-posts")
+    return stored(live.current_posts_from_lines(_lines(spark, folder)), "current-posts", target=target)
 
 
 def sentiment_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Share of current posts per class."""
-    return reports.sentiment_distribution(_current(spark, folder))
+    return reports.sentiment_distribution(latest_posts(spark, folder))
 
 
 def user_engagement(spark: SparkSession, folder: str) -> DataFrame:
     """Per author: mean score, posts and total engagement of current posts."""
-    return reports.user_engagement(_current(spark, folder))
+    return reports.user_engagement(latest_posts(spark, folder))
 
 
 def popular_users(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k authors with the highest engagement over current posts."""
-    return reports.popular_users(_current(spark, folder), k)
+    return reports.popular_users(latest_posts(spark, folder), k)
 
 
 def hourly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Posts and mean score per UTC hour and class over current posts."""
-    return reports.hourly_sentiment(_current(spark, folder))
+    return reports.hourly_sentiment(latest_posts(spark, folder))
 
 
 def user_sentiment_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per author, current posts per class and the positive share."""
-    return reports.user_sentiment_mix(_current(spark, folder))
+    return reports.user_sentiment_mix(latest_posts(spark, folder))
 
 
 def daily_class_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day, count and share of each class among current posts."""
-    return reports.daily_class_shares(_current(spark, folder))
+    return reports.daily_class_shares(latest_posts(spark, folder))
 
 
 def hourly_engagement_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC hour and class: posts, likes, reposts and engagement of current posts."""
-    return reports.hourly_engagement_by_class(_current(spark, folder))
+    return reports.hourly_engagement_by_class(latest_posts(spark, folder))
 
 
 def top_posts_by_class(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """For every class, the k most-liked current posts."""
-    return reports.top_posts_by_class(_current(spark, folder), k)
+    return reports.top_posts_by_class(latest_posts(spark, folder), k)
 
 
 def popular_users_by_day(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """For every UTC day, the k authors with the most engagement on that day's posts."""
-    return reports.popular_users_by_day(_current(spark, folder), k)
+    return reports.popular_users_by_day(latest_posts(spark, folder), k)
 
 
 def post_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """How each repeatedly delivered post changed between first and last version."""
-    return reports.post_version_history(_lines(spark, folder))
+    return reports.post_version_history(_arrived(spark, folder))
 
 
 def label_flips(spark: SparkSession, folder: str) -> DataFrame:
     """Posts whose class changed between their first and last version."""
-    return reports.label_flips(_lines(spark, folder))
+    return reports.label_flips(_arrived(spark, folder))
 
 
 # --------------------------------------------------------- per-batch reports
 
 
-def batch_sentiment_summary(spark: SparkSession, folder: str) -> DataFrame:
+def batch_sentiment_summary(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Per batch, count and share of each class among that batch's lines."""
-    return stored(reports.sentiment_distribution(_lines(spark, folder), by=("batch_id",)), "batch-summary",
-                  ["batch_id"])
+    return stored(reports.sentiment_distribution(_batched(spark, folder), by=("batch_id",)), "batch-summary",
+                  ["batch_id"], target)
 
 
-def batch_popular_users(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def batch_popular_users(spark: SparkSession, folder: str, k: int = 10, target: str | None = None) -> DataFrame:
     """Per batch, the k authors with the highest engagement in that batch."""
-    out = reports.popular_users(_lines(spark, folder), k, by=("batch_id",))
+    out = reports.popular_users(_batched(spark, folder), k, by=("batch_id",))
     out = out.select("batch_id", "user_name", "avg_sentiment", "total_tweets", "total_engagement")
-    return stored(out, "batch-popular-users", ["batch_id"])
+    return stored(out, "batch-popular-users", ["batch_id"], target)
 
 
-def batch_hourly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+def batch_hourly_sentiment(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Per batch, lines and mean score per UTC hour and class."""
-    return stored(reports.hourly_sentiment(_lines(spark, folder), by=("batch_id",)), "batch-hourly", ["batch_id"])
+    return stored(reports.hourly_sentiment(_batched(spark, folder), by=("batch_id",)), "batch-hourly", ["batch_id"], target)
 
 
 # ------------------------------------------------------ DuckDB statements
@@ -350,15 +354,15 @@ SCORED_LINES_CTE = TYPED_LINES_CTE + r""", accepted AS (
   FROM hits
 ), contrib AS (
   SELECT seq,
-    (v + sign(v) * (CASE WHEN k1 IN ('booster', 'dampener') THEN s1 ELSE 0 END
-                    + CASE WHEN k2 IN ('booster', 'dampener') THEN s2 * 0.95 ELSE 0 END
-                    + CASE WHEN k3 IN ('booster', 'dampener') THEN s3 * 0.9 ELSE 0 END))
-    * CASE WHEN k1 = 'negator' THEN s1 ELSE 1 END * CASE WHEN k2 = 'negator' THEN s2 ELSE 1 END
-    * CASE WHEN k3 = 'negator' THEN s3 ELSE 1 END
+    (v + sign(v) * (CASE WHEN k1 IN ('booster', 'dampener') THEN coalesce(s1, 0) ELSE 0 END
+                    + CASE WHEN k2 IN ('booster', 'dampener') THEN coalesce(s2, 0) * 0.95 ELSE 0 END
+                    + CASE WHEN k3 IN ('booster', 'dampener') THEN coalesce(s3, 0) * 0.9 ELSE 0 END))
+    * CASE WHEN k1 = 'negator' THEN coalesce(s1, 1) ELSE 1 END * CASE WHEN k2 = 'negator' THEN coalesce(s2, 1) ELSE 1 END
+    * CASE WHEN k3 = 'negator' THEN coalesce(s3, 1) ELSE 1 END
     * CASE WHEN cpos IS NULL THEN 1.0 WHEN pos < cpos THEN 0.5 WHEN pos > cpos THEN 1.5 ELSE 0 END AS c
   FROM v1
 ), sums AS (
-  SELECT a.seq, coalesce(sum(c.c), 0) AS s,
+  SELECT a.seq, round(coalesce(sum(c.c), 0), 10) AS s,
          least(length(coalesce(any_value(a.text), '')) - length(replace(coalesce(any_value(a.text), ''), '!', '')), 4) AS bangs
   FROM accepted a LEFT JOIN contrib c USING (seq) GROUP BY a.seq
 ), scores AS (

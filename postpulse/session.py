@@ -49,8 +49,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of partitions used for range-partitioned steps."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def env_or(name: str, default: str | None = None) -> str | None:
-    """Read a setting from the environment (used for database credentials)."""
-    return os.environ.get(name, default)

@@ -20,7 +20,8 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write `df`, replacing exactly the partitions it holds (a rerun replaces, never adds)."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -33,21 +34,28 @@ def append_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> Non
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet table, or None when nothing has been written yet."""
+    """Read a Parquet table, or None when nothing has been written yet; other failures are raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def jdbc_settings() -> tuple[str, dict[str, str]]:
+def jdbc_settings(spark: SparkSession) -> tuple[str, dict[str, str]]:
     """Connection URL and properties from the environment.
 
     POSTPULSE_JDBC_URL, POSTPULSE_JDBC_USER, POSTPULSE_JDBC_PASSWORD and
-    POSTPULSE_JDBC_DRIVER; without a URL the export goes to an in-memory
-    embedded Derby database that only this process can see.
+    POSTPULSE_JDBC_DRIVER.  Only a local session may do without a URL: it then
+    uses an in-memory embedded Derby database, which other processes, such as
+    a cluster's executors, cannot see.
     """
-    url = os.environ.get("POSTPULSE_JDBC_URL", "jdbc:derby:memory:postpulse;create=true")
+    url = os.environ.get("POSTPULSE_JDBC_URL")
+    if not url:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set POSTPULSE_JDBC_URL to the database that receives the export")
+        url = "jdbc:derby:memory:postpulse;create=true"
     props = {"driver": os.environ.get("POSTPULSE_JDBC_DRIVER", "org.apache.derby.iapi.jdbc.AutoloadedDriver")}
     user = os.environ.get("POSTPULSE_JDBC_USER")
     password = os.environ.get("POSTPULSE_JDBC_PASSWORD")
@@ -58,30 +66,43 @@ def jdbc_settings() -> tuple[str, dict[str, str]]:
     return url, props
 
 
-def export_jdbc(df: DataFrame, table: str, num_partitions: int = 8) -> DataFrame:
+def export_jdbc(df: DataFrame, table: str, key: str, connections: int | None = None) -> DataFrame:
     """Replace `table` in the configured database with `df`; return the table read back.
 
     Executors write their partitions in batches (no row passes through the
-    Spark driver); overwrite mode replaces what the table held before.
+    Spark driver); overwrite mode replaces what the table held before.  At
+    most `connections` are open at a time, by default as many as the session
+    has task slots.  Reading deals the rows over as many by the whole-number
+    column `key`.
     """
-    url, props = jdbc_settings()
-    df.coalesce(num_partitions).write.mode("overwrite").option("batchsize", "1000").jdbc(url, table, properties=props)
-    return df.sparkSession.read.jdbc(url, table, properties=props)
-
-
-def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write `df` as table `name` in a new run folder and return the table read back.
-
-    With `partition_by`, only the partitions present are replaced, so writing
-    a recomputed batch again replaces that batch's rows and nothing else.
+    spark = df.sparkSession
+    url, props = jdbc_settings(spark)
+    writer = df.write.mode("overwrite").option("batchsize", "1000")
+    if connections:
+        writer = writer.option("numPartitions", connections)
+    writer.jdbc(url, table, properties=props)
+    parts = connections or spark.sparkContext.defaultParallelism
+    predicates = [f'ABS(MOD("{key}", {parts})) = {part}' for part in range(parts)]
+    return spark.read.jdbc(url, table, predicates=[*predicates, f'"{key}" IS NULL'], properties=props)
+
+
+def stored(
+    df: DataFrame, name: str, partition_by: list[str] | None = None, target: str | None = None
+) -> DataFrame:
+    """Write `df` to the folder `target` and return the table read back, with the types of `df`.
+
+    A rerun with the same target replaces what the first run wrote; with
+    `partition_by`, only the partitions present are replaced, so a recomputed
+    batch replaces that batch's rows and nothing else.  Without a target,
+    table `name` goes to a new run folder.
     """
     spark = df.sparkSession
-    path = run_folder(spark, name)
+    path = target or run_folder(spark, name)
     if partition_by:
         overwrite_partitions(df, path, partition_by)
     else:
         df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def publish_messages(messages: DataFrame, target: str, kafka_servers: str | None = None) -> None:

@@ -62,23 +62,3 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
-
-
-def balanced(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster when it arrives in too few splits.
-
-    A large table arrives in many files and row groups and is left alone.  A
-    table stored as one row group scans as one task; the per-row work that
-    follows (parsing, tokenising) would then run on a single core, so the
-    rows are dealt round-robin over `min_partitions` (default: the session's
-    parallelism) first.
-    """
-    try:
-        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) leave the split to the server.
-        return df
-    if have >= want:
-        return df
-    return df.repartition(want)

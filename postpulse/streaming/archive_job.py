@@ -1,17 +1,17 @@
 """The archive consumer: class-topic messages as a stream, appended per class.
 
-Redelivered copies share (topic, partition, offset); a streaming
-``dropDuplicates`` on that identity keeps each message once, with the seen
-identities in the checkpointed state store, so a restart adds nothing twice.
-Each micro-batch decodes its messages and writes accepted rows to the archive
-(partitioned by class and epoch) and rejected rows, with their reason, to the
-quarantine; a retried epoch overwrites its own partitions.
-
-A second query keeps running row counts per class as a streaming aggregation.
+Redelivered copies share (topic, partition, offset).  Each micro-batch keeps one
+message per identity and leaves out those that an earlier epoch stored, looking
+only at the offsets that the batch itself spans; nothing is remembered besides
+the tables.  It writes accepted rows to the archive (partitioned by class and
+epoch), rejected rows, with their reason, to the quarantine, and the number of
+rows per class; a retried epoch overwrites its own partitions.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,12 +19,31 @@ from pyspark.sql.streaming import StreamingQuery
 from ..config import CLASSES
 from ..operators.archive import ARCHIVE_COLUMNS, MESSAGE_KEY, class_of_topic, decode_messages
 from ..session import prepare
-from ..sources.sinks import overwrite_partitions
+from ..sources.sinks import overwrite_partitions, read_or_none
 from ..sources.tables import MESSAGE_SCHEMA
 
 
-def message_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """Messages (topic, partition, offset, timestamp, value, ...) read from a folder as a stream."""
+@dataclass(frozen=True)
+class ArchiveOutputs:
+    """Folders written by the archive consumer (tied to one checkpoint)."""
+
+    archive: str
+    quarantine: str
+    counts: str
+
+
+def message_stream(
+    spark: SparkSession, source: str, files_per_trigger: int = 1, kafka_servers: str | None = None
+) -> DataFrame:
+    """Messages (topic, partition, offset, timestamp, value, ...) as a stream.
+
+    `source` is a folder of Parquet files, or, with `kafka_servers`, the topics
+    to subscribe to, separated by commas.
+    """
+    if kafka_servers:
+        stream = spark.readStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
+        stream = stream.option("subscribe", source).option("startingOffsets", "earliest").load()
+        return stream.withColumnRenamed("timestampType", "timestamp_type").select(*MESSAGE_SCHEMA.names)
     return (
         spark.readStream.schema(MESSAGE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -33,71 +52,60 @@ def message_stream(spark: SparkSession, source: str, files_per_trigger: int = 1)
     )
 
 
-def decoded_stream(stream: DataFrame) -> DataFrame:
-    """Each message identity once, decoded, with its class and rejection reason."""
-    once = stream.dropDuplicates(list(MESSAGE_KEY))
-    return decode_messages(once).withColumn("sentiment", class_of_topic())
+def new_messages(batch: DataFrame, stored: list[DataFrame]) -> DataFrame:
+    """Each message identity of `batch` once, without those in the tables `stored`."""
+    once = batch.dropDuplicates(list(MESSAGE_KEY))
+    spans = batch.groupBy("topic", "partition").agg(F.min("offset").alias("_from"), F.max("offset").alias("_to"))
+    for table in stored:
+        near = table.select(*MESSAGE_KEY).join(spans, ["topic", "partition"]).where("offset between _from and _to")
+        once = once.join(near.select(*MESSAGE_KEY), list(MESSAGE_KEY), "left_anti")
+    return once
 
 
-def _write_epoch(batch: DataFrame, epoch: int, archive: str, quarantine: str) -> None:
-    batch = batch.persist()
+def _write_epoch(spark: SparkSession, batch: DataFrame, epoch: int, out: ArchiveOutputs) -> None:
+    tables = [read_or_none(spark, path) for path in (out.archive, out.quarantine)]
+    earlier = [table.filter(F.col("epoch") < F.lit(epoch)) for table in tables if table is not None]
+    decoded = decode_messages(new_messages(batch, earlier)).withColumn("sentiment", class_of_topic())
+    decoded = decoded.withColumn("epoch", F.lit(epoch)).persist()
     try:
-        accepted = batch.filter(F.col("reason").isNull()).select(*ARCHIVE_COLUMNS).withColumn("epoch", F.lit(epoch))
-        overwrite_partitions(accepted, archive, ["sentiment", "epoch"])
-        rejected = batch.filter(F.col("reason").isNotNull() & (F.col("reason") != F.lit("header")))
-        overwrite_partitions(rejected.withColumn("epoch", F.lit(epoch)), quarantine, ["epoch"])
+        accepted = decoded.filter(F.col("reason").isNull())
+        overwrite_partitions(accepted.select(*ARCHIVE_COLUMNS, "epoch"), out.archive, ["sentiment", "epoch"])
+        rejected = decoded.filter(F.col("reason").isNotNull() & (F.col("reason") != F.lit("header")))
+        overwrite_partitions(rejected, out.quarantine, ["epoch"])
+        counts = accepted.groupBy("epoch", "sentiment").agg(F.count(F.lit(1)).alias("row_count"))
+        overwrite_partitions(counts, out.counts, ["epoch"])
     finally:
-        batch.unpersist()
+        decoded.unpersist()
 
 
 def start_archive_consumer(
     spark: SparkSession,
     source: str,
-    archive: str,
-    quarantine: str,
+    out: ArchiveOutputs,
     checkpoint: str,
     files_per_trigger: int = 1,
     available_now: bool = False,
+    kafka_servers: str | None = None,
 ) -> StreamingQuery:
     """Start appending decoded messages to the archive (and rejects to the quarantine)."""
     prepare(spark)
-    decoded = decoded_stream(message_stream(spark, source, files_per_trigger))
-    writer = decoded.writeStream.foreachBatch(
-        lambda df, epoch: _write_epoch(df, epoch, archive, quarantine)
-    ).option("checkpointLocation", checkpoint)
+    writer = (
+        message_stream(spark, source, files_per_trigger, kafka_servers)
+        .writeStream.foreachBatch(lambda batch, epoch: _write_epoch(spark, batch, epoch, out))
+        .option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="20 seconds")
     return writer.start()
 
 
-def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    return spark.read.parquet(archive).select(*ARCHIVE_COLUMNS)
-
-
-def start_class_counts(
-    spark: SparkSession,
-    source: str,
-    counts: str,
-    checkpoint: str,
-    files_per_trigger: int = 1,
-    available_now: bool = False,
-) -> StreamingQuery:
-    """Start a running count of archived rows per class (state kept in the checkpoint)."""
-    prepare(spark)
-    decoded = decoded_stream(message_stream(spark, source, files_per_trigger))
-    running = decoded.filter(F.col("reason").isNull()).groupBy("sentiment").agg(F.count(F.lit(1)).alias("row_count"))
-
-    def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(counts)
-
-    writer = running.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="20 seconds")
-    return writer.start()
+def read_archive(spark: SparkSession, out: ArchiveOutputs) -> DataFrame:
+    return spark.read.parquet(out.archive).select(*ARCHIVE_COLUMNS)
 
 
-def read_class_counts(spark: SparkSession, counts: str) -> DataFrame:
-    """The three classes with their running counts (0 for a class not seen yet)."""
+def read_class_counts(spark: SparkSession, out: ArchiveOutputs) -> DataFrame:
+    """The three classes with the number of archived rows so far (0 for a class not seen yet)."""
     classes = spark.createDataFrame([(c,) for c in CLASSES], "sentiment string")
-    got = spark.read.parquet(counts)
+    got = spark.read.parquet(out.counts).groupBy("sentiment").agg(F.sum("row_count").alias("row_count"))
     return classes.join(got, "sentiment", "left").select(
         "sentiment", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")
     )

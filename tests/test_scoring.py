@@ -24,6 +24,7 @@ MODIFIERS = [
     ("slightly", "dampener", -0.293),
     ("not", "negator", -0.74),
     ("but", "contrast", None),
+    ("rather", "booster", None),
 ]
 
 
@@ -31,7 +32,7 @@ def _score_rows(spark, texts):
     lex = spark.createDataFrame(LEXICON, "token string, valence double")
     mods = spark.createDataFrame(MODIFIERS, "token string, kind string, scalar double")
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "k long, text string")
-    out = scoring.score_text(rows, ["k"], lex, mods)
+    out = scoring.collapse_and_score(rows, ["k"], ["text"], scoring.scorer_tables(lex, mods))
     return {r["k"]: r["score"] for r in out.collect()}
 
 
@@ -55,6 +56,8 @@ def test_rule_examples(spark):
         "love it, great": 6.0,
         "awful :(": -5.0,
         "good!!!!!!": 3.0 + 4 * 0.292,
+        "rather good": 3.0,  # a modifier without a scalar changes nothing
+        "love hate!!": 0.0,  # valences that cancel give no mood to strengthen
     }
     got = _score_rows(spark, list(cases))
     for i, (text, s) in enumerate(cases.items()):
@@ -111,3 +114,11 @@ def test_labels_are_inclusive(spark):
     assert got == ["positive", "neutral", "negative", "neutral", "neutral"]
     assert df.select(scoring.label("score", upper=True)).first()[0] == "POSITIVE"
     assert F is not None
+
+
+def test_large_lexicon(spark):
+    lexicon = spark.range(150_000).selectExpr("concat('word', id) AS token", "double(id % 5 - 2) AS valence")
+    mods = spark.createDataFrame(MODIFIERS, "token string, kind string, scalar double")
+    rows = spark.createDataFrame([(0, "word149999 word3"), (1, "none")], "k long, text string")
+    out = scoring.collapse_and_score(rows, ["k"], ["text"], scoring.scorer_tables(lexicon, mods))
+    assert {r["k"]: r["score"] for r in out.collect()} == {0: _expected(3.0), 1: 0.0}
