@@ -25,7 +25,7 @@ from .intake import (
     TYPED_COLUMNS,
     line_key_columns,
     typed_columns,
-    typed_lines,
+    with_typed,
 )
 from .ranking import row_number_by
 from .scoring import collapse_and_score, label, scorer_tables
@@ -67,15 +67,19 @@ def line_order(feed: DataFrame) -> DataFrame:
 def scored_lines(feed: DataFrame, lexicon: DataFrame, modifiers: DataFrame, tables: tuple | None = None) -> DataFrame:
     """Distinct accepted lines with `copies`, `score` and lower-case `sentiment`.
 
-    Collapsing copies and scoring share one scan and one aggregation (see
-    :func:`collapse_and_score`): each typed line carries its fields in one
-    array element and its tokens in the others, and the aggregation by line
-    key returns the fields once, the number of copies and the score.
+    Copies are exact, so they collapse by all their fields, in every task before
+    the shuffle; that also spreads the lines over the cluster however few files
+    they came in.  Then each typed line carries its fields in one array element
+    and its tokens in the others (see :func:`collapse_and_score`), and the
+    aggregation by line key returns the fields and the score.
     """
-    typed = typed_lines(feed).filter(F.col("reason").isNull())
-    carry = [*RAW_COLUMNS, *TYPED_COLUMNS]
+    raw = drop_header(feed).select(*line_key_columns(), *RAW_COLUMNS)
+    once = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("times"))
+    typed = with_typed(once).select(*LINE_KEY, *RAW_COLUMNS, *TYPED_COLUMNS, "times")
+    carry = [*RAW_COLUMNS, *TYPED_COLUMNS, "times"]
     lines = collapse_and_score(typed, LINE_KEY, carry, tables or scorer_tables(lexicon, modifiers))
-    return lines.select(*LINE_KEY, "landed_at", *typed_columns(), "copies", "score").withColumn(
+    lines = lines.filter(F.col("reason").isNull())
+    return lines.select(*LINE_KEY, "landed_at", *typed_columns(), F.col("times").alias("copies"), "score").withColumn(
         "sentiment", label("score")
     )
 
