@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import CLASSES, NEUTRAL
 from ..functions.messages import decode_delimited
-from .scoring import label
+from .scoring import collapse_and_score, label, scorer_tables
 
 MESSAGE_KEY = ("topic", "partition", "offset")
 
@@ -68,6 +68,17 @@ def label_messages(messages: DataFrame) -> DataFrame:
     ).withColumn("agrees", F.col("sentiment") == F.col("topic"))
 
 
+def rescore(archive: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Every archived row with the score and class that its text has now, beside the archived ones."""
+    kept = ("post_id", "user_name", "text", "retweets", "likes", "date", "time")
+    rows = archive.select(
+        *MESSAGE_KEY, *kept, F.col("score").alias("old_score"), F.col("sentiment").alias("old_sentiment")
+    )
+    carry = [*kept, "old_score", "old_sentiment"]
+    scored = collapse_and_score(rows, MESSAGE_KEY, carry, scorer_tables(lexicon, modifiers))
+    return scored.select(*MESSAGE_KEY, *carry, "score", label("score").alias("sentiment"))
+
+
 def duplicate_posts(archive: DataFrame) -> DataFrame:
     """Posts archived more than once, with their distinct scores and classes."""
     return (

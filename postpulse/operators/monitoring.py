@@ -80,6 +80,35 @@ def batch_metrics(progress: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
+def interval_performance(progress: DataFrame, samples: DataFrame) -> DataFrame:
+    """Throughput, execution time, host load and overrun batches for each batch interval.
+
+    Only the latest attempt of each batch that read rows counts.  Every host
+    sample weighs the same, so a batch without samples does not lower a mean.
+    """
+    hosts = ("cpu", "memory")
+    load = samples.groupBy("batch_id").agg(
+        *[f(c).alias(f"{name}_{c}") for c in hosts for name, f in (("sum", F.sum), ("n", F.count), ("max", F.max))]
+    )
+    runs = latest_attempts(progress).where("record_count > 0").join(load, "batch_id", "left")
+    return runs.groupBy("batch_interval").agg(
+        F.count(F.lit(1)).alias("batches"),
+        F.sum("record_count").alias("record_count"),
+        (F.sum("record_count") / F.nullif(F.sum("execution_time"), F.lit(0.0))).alias("records_per_second"),
+        F.avg("execution_time").alias("avg_execution_time"),
+        F.max("execution_time").alias("max_execution_time"),
+        F.count_if(F.col("execution_time") > F.col("batch_interval")).alias("overrun_batches"),
+        *[
+            column
+            for c in hosts
+            for column in (
+                (F.sum(f"sum_{c}") / F.nullif(F.sum(f"n_{c}"), F.lit(0))).cast("double").alias(f"avg_{c}"),
+                F.max(f"max_{c}").cast("double").alias(f"max_{c}"),
+            )
+        ],
+    )
+
+
 def approx_distinct_authors(stores: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """(store, distinct_authors) estimated with HyperLogLog++ per store."""
     parts = [

@@ -4,7 +4,7 @@ import os
 import duckdb
 import pytest
 
-from postpulse.plans import archive_jobs, live_jobs
+from postpulse.plans import archive_jobs, insight_jobs, live_jobs
 
 TABLES = ("post_feed", "topic_messages", "lexicon", "modifiers", "batch_progress", "resource_samples")
 
@@ -60,6 +60,8 @@ CASES = [
     (archive_jobs.audit_negative, archive_jobs.ARCHIVE_NEGATIVE_NOT_BELOW_ZERO_SQL),
     (archive_jobs.class_filter, archive_jobs.ARCHIVE_POSITIVE_ROWS_SQL),
     (archive_jobs.most_active_users_by_class, archive_jobs.ARCHIVE_MOST_ACTIVE_AUTHORS_BY_CLASS_SQL),
+    (insight_jobs.trending_hashtags, insight_jobs.TRENDING_HASHTAGS_SQL),
+    (insight_jobs.interval_performance, insight_jobs.INTERVAL_PERFORMANCE_SQL),
 ]
 
 
