@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import CLASSES, NEUTRAL
-from ..functions.messages import decode_delimited
+from ..functions.messages import decode_delimited, decode_json
 from .scoring import collapse_and_score, label, scorer_tables
 
 MESSAGE_KEY = ("topic", "partition", "offset")
@@ -46,6 +46,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return decode_delimited(messages.select(*MESSAGE_KEY, "value"))
 
 
+def decode_json_messages(messages: DataFrame) -> DataFrame:
+    """As :func:`decode_messages`, for JSON messages; one without id, time or score is 'bad_json'."""
+    posts = decode_json(messages.select(*MESSAGE_KEY, "value"))
+    lacking = F.col("post_id").isNull() | F.col("ts").isNull() | F.col("score").isNull()
+    return posts.withColumn("reason", F.when(lacking, F.lit("bad_json")))
+
+
 def class_of_topic(topic: Column | str = "topic") -> Column:
     """The archive class a topic appends to; any other topic goes to neutral."""
     t = F.col(topic) if isinstance(topic, str) else topic

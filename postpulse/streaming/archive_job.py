@@ -10,6 +10,7 @@ rows per class; a retried epoch overwrites its own partitions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +63,12 @@ def new_messages(batch: DataFrame, stored: list[DataFrame]) -> DataFrame:
     return once
 
 
-def _write_epoch(spark: SparkSession, batch: DataFrame, epoch: int, out: ArchiveOutputs) -> None:
+def _write_epoch(
+    spark: SparkSession, batch: DataFrame, epoch: int, out: ArchiveOutputs, decode: Callable[[DataFrame], DataFrame]
+) -> None:
     tables = [read_or_none(spark, path) for path in (out.archive, out.quarantine)]
     earlier = [table.filter(F.col("epoch") < F.lit(epoch)) for table in tables if table is not None]
-    decoded = decode_messages(new_messages(batch, earlier)).withColumn("sentiment", class_of_topic())
+    decoded = decode(new_messages(batch, earlier)).withColumn("sentiment", class_of_topic())
     decoded = decoded.withColumn("epoch", F.lit(epoch)).persist()
     try:
         accepted = decoded.filter(F.col("reason").isNull())
@@ -86,12 +89,17 @@ def start_archive_consumer(
     files_per_trigger: int = 1,
     available_now: bool = False,
     kafka_servers: str | None = None,
+    decode: Callable[[DataFrame], DataFrame] = decode_messages,
 ) -> StreamingQuery:
-    """Start appending decoded messages to the archive (and rejects to the quarantine)."""
+    """Start appending decoded messages to the archive (and rejects to the quarantine).
+
+    `decode` reads the messages' format: comma-joined fields by default, or
+    JSON with :func:`~postpulse.operators.archive.decode_json_messages`.
+    """
     prepare(spark)
     writer = (
         message_stream(spark, source, files_per_trigger, kafka_servers)
-        .writeStream.foreachBatch(lambda batch, epoch: _write_epoch(spark, batch, epoch, out))
+        .writeStream.foreachBatch(lambda batch, epoch: _write_epoch(spark, batch, epoch, out, decode))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="20 seconds")
