@@ -10,6 +10,8 @@ from functools import lru_cache
 import numpy as np
 
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Names that stand for one id of their own, which the rank file leaves free.
+SPECIAL = {"<|endoftext|>": 50256}
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -29,17 +31,17 @@ def _vocabulary(ranks: bytes) -> dict[bytes, int]:
 
 @lru_cache(maxsize=2)
 def encoder(ranks: bytes):
-    """A function from text to its ids as an array of uint32; names of special tokens are ordinary text."""
+    """A function from text to its ids as an array of uint32; the name of a special token in a text is that token."""
     import tiktoken
 
-    encoding = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=_vocabulary(ranks), special_tokens={})
-    return lambda text: np.frombuffer(array("I", encoding.encode_ordinary(text)), dtype=np.uint32)
+    encoding = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=_vocabulary(ranks), special_tokens=SPECIAL)
+    return lambda text: np.frombuffer(array("I", encoding.encode(text, allowed_special="all")), dtype=np.uint32)
 
 
 @lru_cache(maxsize=2)
 def token_bytes(ranks: bytes) -> np.ndarray:
     """Length in bytes of each token, by id."""
-    vocabulary = _vocabulary(ranks)
+    vocabulary = _vocabulary(ranks) | {name.encode(): number for name, number in SPECIAL.items()}
     lengths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
     lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
     return lengths

@@ -130,7 +130,7 @@ def test_token_ids_equal_those_of_the_published_tokenizer(texts):
 
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encode = encoder(read_ranks())
-    for text in [t or "" for t in texts] + ["a  b\n\n c d 12ab's 日本語 🙂", "\t \r\n"]:
+    for text in [t or "" for t in texts] + ["a  b\n\n c d 12ab's 日本語 🙂", "\t \r\n", "a <|endoftext|> b<|endoftext|>"]:
         assert encode(text).tolist() == other.encode(text, add_special_tokens=False).ids
 
 
@@ -142,7 +142,7 @@ def test_differencing_evens_out_sums():
 
 def test_line_tokens_add_up(spark, texts):
     ranks = read_ranks()
-    more = [*texts, "é a\n\n\n b\nc", "end\n"]
+    more = [*texts, "é a\n\n\n b\nc", "end\n", "é<|endoftext|>\n<|endoftext|> b"]
     rows = token_sections.section_tokens(table(spark, more), ranks).collect()
     for i, text in enumerate(more):
         own = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["section"])
