@@ -49,8 +49,9 @@ def collapse_copies(lines: DataFrame, key=LINE_KEY, weight: str | None = None) -
 def expand_copies(df: DataFrame, weight: str = "copies", chunk: int = 4096) -> DataFrame:
     """Repeat each row `copies` times and drop the weight column.
 
-    The expansion runs in two bounded steps so no single array ever holds
-    more than `chunk` elements, however often a line was captured.
+    A row becomes blocks of at most `chunk` copies, which are dealt over the
+    cluster before they are written out, so a line that was captured very often
+    is not repeated by one task.
     """
     w = F.col(weight)
     full = F.floor(w / chunk)
@@ -60,7 +61,7 @@ def expand_copies(df: DataFrame, weight: str = "copies", chunk: int = 4096) -> D
         F.when(rest > 0, F.array(rest.cast("int"))).otherwise(F.array().cast("array<int>")),
     )
     keep = [c for c in df.columns if c != weight]
-    blocked = df.select(*keep, F.explode(blocks).alias("_block"))
+    blocked = df.select(*keep, F.posexplode(blocks).alias("_at", "_block")).repartition(*keep, "_at")
     return blocked.select(*keep, F.explode(F.array_repeat(F.lit(True), F.col("_block"))).alias("_one")).drop("_one")
 
 
@@ -168,8 +169,13 @@ def accepted_lines(feed: DataFrame) -> DataFrame:
 
 def reject_posts(feed: DataFrame) -> DataFrame:
     """Every rejected non-header line, raw, with the reason it failed; copies repeated."""
-    lines = distinct_lines(feed).filter(F.col("reason").isNotNull())
-    return expand_copies(lines.select("src_file", "line_no", *RAW_COLUMNS, "reason", "copies"))
+    return rejected_lines(distinct_lines(feed))
+
+
+def rejected_lines(lines: DataFrame, weight: str = "copies", *more: str) -> DataFrame:
+    """The rejected of typed lines that stand for `weight` copies each, raw and repeated, with columns `more`."""
+    rejected = lines.filter(F.col("reason").isNotNull())
+    return expand_copies(rejected.select(*LINE_KEY, *RAW_COLUMNS, "reason", *more, weight), weight)
 
 
 def reject_summary(feed: DataFrame) -> DataFrame:

@@ -64,8 +64,8 @@ def line_order(feed: DataFrame) -> DataFrame:
     return row_number_by(keyed.select("src_file", "line_no", "batch_id"), ["batch_id", "line_no"], "seq")
 
 
-def scored_lines(feed: DataFrame, lexicon: DataFrame, modifiers: DataFrame, tables: tuple | None = None) -> DataFrame:
-    """Distinct accepted lines with `copies`, `score` and lower-case `sentiment`.
+def checked_lines(feed: DataFrame, tables: tuple) -> DataFrame:
+    """Distinct non-header lines, raw and typed, with `reason`, `times` and `score`; rejected ones included.
 
     Copies are exact, so they collapse by all their fields, in every task before
     the shuffle; that also spreads the lines over the cluster however few files
@@ -75,13 +75,20 @@ def scored_lines(feed: DataFrame, lexicon: DataFrame, modifiers: DataFrame, tabl
     """
     raw = drop_header(feed).select(*line_key_columns(), *RAW_COLUMNS)
     once = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("times"))
-    typed = with_typed(once).select(*LINE_KEY, *RAW_COLUMNS, *TYPED_COLUMNS, "times")
     carry = [*RAW_COLUMNS, *TYPED_COLUMNS, "times"]
-    lines = collapse_and_score(typed, LINE_KEY, carry, tables or scorer_tables(lexicon, modifiers))
-    lines = lines.filter(F.col("reason").isNull())
-    return lines.select(*LINE_KEY, "landed_at", *typed_columns(), F.col("times").alias("copies"), "score").withColumn(
-        "sentiment", label("score")
-    )
+    return collapse_and_score(with_typed(once).select(*LINE_KEY, *carry), LINE_KEY, carry, tables).drop("copies")
+
+
+def accepted_scores(checked: DataFrame, *more: str) -> DataFrame:
+    """The accepted of :func:`checked_lines`, with `copies`, `score`, lower-case `sentiment` and columns `more`."""
+    lines = checked.filter(F.col("reason").isNull())
+    typed = lines.select(*LINE_KEY, "landed_at", *typed_columns(), F.col("times").alias("copies"), "score", *more)
+    return typed.withColumn("sentiment", label("score"))
+
+
+def scored_lines(feed: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Distinct accepted lines with `copies`, `score` and lower-case `sentiment`."""
+    return accepted_scores(checked_lines(feed, scorer_tables(lexicon, modifiers)))
 
 
 def arrived_lines(feed: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +30,20 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def write_together(tables: list[tuple[DataFrame, str, list[str]]]) -> None:
+    """Write (DataFrame, path, partition columns) as :func:`overwrite_partitions` does, all at the same time.
+
+    Small writes leave most of a cluster idle, so they share it.  The first
+    failure is raised once all have ended.
+    """
+    # The writes keep the job group and tags of the caller, so they are cancelled with it.
+    write = inheritable_thread_target(tables[0][0].sparkSession)(overwrite_partitions)
+    with ThreadPoolExecutor(len(tables)) as pool:
+        running = [pool.submit(write, *table) for table in tables]
+    for each in running:
+        each.result()
+
+
 def append_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Append `df` to a partitioned Parquet table."""
     df.write.mode("append").partitionBy(*partition_by).parquet(path)

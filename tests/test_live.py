@@ -1,7 +1,11 @@
 import datetime as dt
 
-from postpulse.operators import live, reports
+import pytest
+
+from postpulse.operators import intake, live, reports
 from postpulse.operators.compare import compare
+from postpulse.sources.tables import POST_FEED_SCHEMA
+from postpulse.streaming import live_job
 
 T = dt.datetime
 
@@ -92,3 +96,74 @@ def test_null_author_counts_as_group(spark):
     m = {r["metric"]: r["batch_value"] for r in compare(df, df).collect()}
     assert m["Average Tweets Per User"] == 3.0
     assert m["Avg Tweets per Active User"] == 1.5
+
+
+def _rows(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_live_job_resumes_after_a_failed_batch(spark, scratch, monkeypatch):
+    # Made-up landed lines: five files with versions of the same posts, copies and rejected lines.
+    texts = ["good day", "bad day", "GOOD day!", "plain", "not good", None]
+    files = []
+    for n in range(5):
+        posts = [(str((7 * n + i) % 5), f"u{i % 3}", texts[(n + i) % 6], str(i), str(n), f"2023-01-0{i % 2 + 1} 0{n}:00:00")
+                 for i in range(6)]
+        rejected = [("x", "u", "good", "1", "1", "2023-01-01 00:00:00")] * 2
+        files.append([(T(2023, 1, 1, n), f"f{n}.csv", i, *values) for i, values in enumerate(posts + rejected)])
+    columns = ["landed_at", "src_file", "line_no", "tweet_id", "username", "text", "retweets", "likes", "timestamp"]
+
+    def frame(rows):
+        kinds = {f.name: f.dataType.simpleString() for f in POST_FEED_SCHEMA.fields}
+        return spark.createDataFrame(rows, ", ".join(f"{c} {kinds[c]}" for c in columns))
+
+    lexicon = spark.createDataFrame([("good", 1.9), ("bad", -2.5)], "token string, valence double")
+    modifiers = spark.createDataFrame([("not", "negator", -0.74)], "token string, kind string, scalar double")
+    root = f"{scratch}/out"
+
+    def run():
+        live_job.start_live_job(
+            spark, f"{scratch}/landing", lexicon, modifiers, root, f"{scratch}/checkpoint", available_now=True
+        ).awaitTermination()
+
+    def land(numbers):
+        for n in numbers:
+            frame(files[n] + files[n][:2]).coalesce(1).write.parquet(f"{scratch}/landing/{n}")
+
+    land([0, 1])
+    run()
+    live_job.take_snapshot(spark, root)
+    land([2, 3, 4])
+    write = live_job.overwrite_partitions
+
+    def fail_at_the_end(df, path, by):
+        if path.endswith("/files"):
+            raise OSError("made-up failure")
+        write(df, path, by)
+
+    monkeypatch.setattr(live_job, "overwrite_partitions", fail_at_the_end)
+    with pytest.raises(Exception, match="made-up failure"):
+        run()
+    posts = live_job.current_posts(spark, root)
+    assert {r["last_seq"] for r in posts.collect()} <= set(range(1, 13))
+    monkeypatch.setattr(live_job, "overwrite_partitions", write)
+    run()
+
+    feed = frame([row for rows in files for row in rows + rows[:2]])
+    lines = live.live_lines(feed, lexicon, modifiers)
+
+    def stored(name, like):
+        return _rows(live_job.table(spark, root, name).select(*like.columns))
+
+    for name, report in {
+        "summary": reports.sentiment_distribution(lines, by=("batch_id",)),
+        "popular_users": reports.popular_users(lines, 10, by=("batch_id",)),
+        "hourly": reports.hourly_sentiment(lines, by=("batch_id",)),
+        "live_scored": lines.select("seq", "batch_id", "post_id", "text", "score", "sentiment", "copies"),
+        "quarantine": intake.reject_posts(feed),
+    }.items():
+        assert stored(name, report) == _rows(report), name
+    assert _rows(live_job.current_posts(spark, root)) == _rows(live.current_posts_from_lines(lines))
+    assert _rows(live_job.running_hours(spark, root)) == _rows(reports.hourly_sentiment(lines))
+    metrics = live_job.table(spark, root, "metrics").collect()
+    assert sorted((r["batch_id"], r["record_count"]) for r in metrics) == [(n, 10) for n in range(5)]
