@@ -1,8 +1,8 @@
-"""Find license notices: exact phrases, and text blocks that contain most of a known notice."""
+"""Find license notices: exact phrases, and blocks of words that contain most of a known notice."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +14,28 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Wording of common notices, and their labels.
+#: Wording of common notices: label, text, and the phrases of it that tell it from other licenses' notices.
 NOTICES = (
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("gpl-3", "This work is licensed under the GNU General Public License, version 3"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("all-rights-reserved", "All rights reserved"),
+    ("mit", "Released under the MIT License", ("mit license",)),
+    (
+        "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        ("copy of this software",),
+    ),
+    ("apache-2", "Licensed under the Apache License, Version 2.0", ("apache license", "2 0")),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", ("cc by nc",)),
+    (
+        "gpl-3",
+        "This work is licensed under the GNU General Public License, version 3",
+        ("gnu general public license", "version 3"),
+    ),
+    ("bsd", "Released under the BSD License", ("bsd license",)),
+    (
+        "bsd",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        ("source and binary forms",),
+    ),
+    ("all-rights-reserved", "All rights reserved", ("all rights reserved",)),
 )
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -36,7 +49,7 @@ def _words(text: Column) -> Column:
 def scan_licenses(
     docs: DataFrame,
     phrases: Mapping[str, str] = PHRASES,
-    notices: Sequence[tuple[str, str]] = NOTICES,
+    notices: Sequence[tuple[str, str, Sequence[str]]] = NOTICES,
     containment: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -46,10 +59,12 @@ def scan_licenses(
     Returns one row per row of `docs`: (doc_id, n_words, n_base, first_word,
     last_word, base_labels, labels, score).  n_base counts the places of the
     phrases, first_word and last_word are the smallest and largest word number
-    where one starts.  `labels` adds those of notices of which a line holds at
-    least the share `containment` of distinct words.  `score` is the largest such
-    share, 1 where a phrase stands, else 0.  Words are runs of digits, letters
-    and non-ASCII characters; A-Z count as a-z.  A null text is empty.  Rows that
+    where one starts.  `labels` adds those of notices that stand in the text with
+    small changes: as many consecutive words as the notice has, across line
+    breaks, hold all its telling phrases and at least the share `containment` of
+    its distinct words.  `score` is the largest such share, 1 where one of
+    `phrases` stands, else 0.  Words are runs of digits, letters and non-ASCII
+    characters; A-Z count as a-z.  A null text is empty.  Rows that
     repeat an id share the labels of notices; rows without an id have phrases
     only.  Other columns are not read.
     """
@@ -81,64 +96,84 @@ def scan_licenses(
     )
 
 
-def _phrase_places(text: Column, phrases: Mapping[str, str]) -> Column:
-    """Array of (at, label), null where no phrase can be; only then is the text cut into words."""
+def _stands(words: Column, phrase: str) -> Column:
+    """Word numbers, from 0, where a phrase starts."""
+    parts = phrase.split()
+    last = F.size(words) - len(parts)
+    numbers = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    return F.filter(
+        numbers,
+        lambda i: (F.get(words, i) == parts[0])
+        & (F.slice(words, i + 1, F.lit(len(parts))) == F.array(*map(F.lit, parts))),
+    )
+
+
+def _where_possible(text: Column, phrases: Iterable[str], found: Callable[[Column], Column]) -> Column:
+    """The array `found(words)`, null where no phrase can be; only then is the text cut into words."""
     gap = f"[^{_IN_WORD}]+"
     possible = text.rlike("(?i)" + "|".join(gap.join(phrase.split()) for phrase in phrases))
+    # Through an array of one, the words are cut once for all phrases.
+    return F.when(possible, F.flatten(F.transform(F.array(_words(text)), found)))
 
-    def stands(words: Column, phrase: str, label: str) -> Column:
-        parts = phrase.split()
-        last = F.size(words) - len(parts)
-        numbers = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-        at = F.filter(
-            numbers,
-            lambda i: (F.get(words, i) == parts[0])
-            & (F.slice(words, i + 1, F.lit(len(parts))) == F.array(*map(F.lit, parts))),
-        )
-        return F.transform(at, lambda i: F.struct(i.alias("at"), F.lit(label).alias("label")))
+
+def _phrase_places(text: Column, phrases: Mapping[str, str]) -> Column:
+    """Array of (at, label), null where no phrase can be."""
 
     def places(words: Column) -> Column:
-        return F.concat(*(stands(words, phrase, label) for phrase, label in phrases.items()))
+        return F.concat(*(
+            F.transform(_stands(words, phrase), lambda i: F.struct(i.alias("at"), F.lit(label).alias("label")))
+            for phrase, label in phrases.items()
+        ))
 
-    # Through an array of one, the words are cut once for all phrases.
-    return F.when(possible, F.flatten(F.transform(F.array(_words(text)), places)))
+    return _where_possible(text, phrases, places)
 
 
-def notice_matches(rows: DataFrame, notices: Sequence[tuple[str, str]], containment: float) -> DataFrame:
-    """(id, label, share): lines of (doc_id, text) that hold enough of a notice's words.
+def _blocks(text: Column, marks: Sequence[str], reach: int) -> Column:
+    """Array of (mark, at, words): each place of a mark with up to `reach` words before it and from it on.
 
-    A set-similarity join.  Words are ordered from rare to frequent in the whole
-    corpus.  A line that holds `least` of a notice's words must hold one of its
-    first `size - least + 1`, so lines meet notices on those words only.  The
-    length of the line and the place of the shared word rule out more pairs, and
-    the rest are counted.
+    `at` is the mark's place in the block.  Null where no mark can be.
     """
-    spark = rows.sparkSession
-    listed = F.explode(F.array(*(F.struct(F.lit(label).alias("label"), F.lit(text).alias("text")) for label, text in notices)))
-    known = spark.range(1).select(listed.alias("n")).select("n.label", F.array_distinct(_words(F.col("n.text"))).alias("words"))
-    vocabulary = [row[0] for row in known.select(F.explode("words")).distinct().sort("col").collect()]
-    used = F.array(*map(F.lit, vocabulary))
-
-    # Most documents hold none of these words but the frequent ones, so counts are by document.
-    counts = rows.select(F.explode(F.array_intersect(_words(F.col("text")), used)).alias("word")).groupBy("word").count()
-    count = {row["word"]: row["count"] for row in counts.collect()}
-    order = sorted(vocabulary, key=lambda word: (count.get(word, 0), word))
-    ranked = F.array(*map(F.lit, order))
-
-    sorted_words = F.array_intersect(ranked, "words")
-    least = F.ceil(F.size("words") * F.lit(containment) - 1e-9).cast("int")
-    known = known.select("label", sorted_words.alias("notice"), least.alias("least"))
-    index = known.select("*", F.posexplode(F.slice("notice", F.lit(1), F.size("notice") - F.col("least") + 1)).alias("i", "word"))
-    keys = [row[0] for row in index.select("word").distinct().sort("word").collect()]
-
-    lines = rows.where(F.col("doc_id").isNotNull()).select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.where(F.col("line").rlike(f"(?i)(?<![{_IN_WORD}])(?:{'|'.join(keys)})(?![{_IN_WORD}])"))
-    lines = lines.select("doc_id", F.array_intersect(ranked, _words(F.col("line"))).alias("held"))
-    lines = lines.select("doc_id", "held", F.posexplode("held").alias("j", "word"))
-    pairs = lines.join(index, "word").where(
-        (F.size("held") >= F.col("least"))
-        & (F.least("i", "j") + F.least(F.size("notice") - F.col("i"), F.size("held") - F.col("j")) >= F.col("least"))
-    )
-    common = F.size(F.array_intersect("held", "notice"))
-    pairs = pairs.withColumn("common", common).where(F.col("common") >= F.col("least"))
-    return pairs.select(F.col("doc_id").alias("id"), "label", (F.col("common") / F.size("notice")).alias("share"))
+
+    def around(words: Column, mark: str) -> Column:
+        def block(i: Column) -> Column:
+            start = F.greatest(i - reach, F.lit(0))
+            own = F.slice(words, start + 1, i - start + reach)
+            return F.struct(F.lit(mark).alias("mark"), (i - start).alias("at"), own.alias("words"))
+
+        return F.transform(_stands(words, mark), block)
+
+    return _where_possible(text, marks, lambda words: F.array_distinct(F.concat(*(around(words, m) for m in marks))))
+
+
+def notice_matches(
+    rows: DataFrame, notices: Sequence[tuple[str, str, Sequence[str]]], containment: float
+) -> DataFrame:
+    """(id, label, share): notices that (doc_id, text) hold, perhaps with small changes.
+
+    A containment join.  A text can only hold a notice around the first of its
+    telling phrases, so the words there are cut out as a block, which meets the
+    notices with that phrase.  Within the block, every run of as many words as the
+    notice has is compared with it.
+    """
+    listed = F.array(*(
+        F.struct(F.lit(label).alias("label"), F.lit(text).alias("text"), F.array(*map(F.lit, marks)).alias("marks"))
+        for label, text, marks in notices
+    ))
+    known = rows.sparkSession.range(1).select(F.explode(listed).alias("n"))
+    known = known.select("n.label", "n.marks", F.get("n.marks", F.lit(0)).alias("mark"), _words(F.col("n.text")).alias("notice"))
+    known = known.withColumn("length", F.size("notice")).withColumn("notice", F.array_distinct("notice"))
+    reach = known.agg(F.max("length")).first()[0]
+
+    first = sorted({marks[0] for _, _, marks in notices})
+    blocks = rows.where(F.col("doc_id").isNotNull()).select("doc_id", F.explode(_blocks(F.col("text"), first, reach)).alias("b"))
+    pairs = blocks.select("doc_id", "b.*").join(F.broadcast(known), "mark")
+
+    def share(start: Column) -> Column:
+        run = F.slice("words", start + 1, F.col("length"))
+        line = F.concat(F.lit(" "), F.array_join(run, " "), F.lit(" "))
+        told = F.forall("marks", lambda mark: F.contains(line, F.concat(F.lit(" "), mark, F.lit(" "))))
+        return F.when(told, F.size(F.array_intersect(run, F.col("notice"))) / F.size("notice")).otherwise(0.0)
+
+    starts = F.sequence(F.greatest(F.col("at") - F.col("length") + 1, F.lit(0)), F.col("at"))
+    pairs = pairs.select(F.col("doc_id").alias("id"), "label", F.array_max(F.transform(starts, share)).alias("share"))
+    return pairs.where(F.col("share") >= containment - 1e-9)

@@ -179,3 +179,14 @@ def test_license_phrases_and_notices(spark):
         (12, 0, None, None, "", "gpl-3"), (2, 0, None, None, "", ""),
     ]
     assert [rows[i]["score"] for i in (0, 2, 5)] == [0, 1, 1]
+
+
+def test_other_licenses_are_not_taken_for_known_ones(spark):
+    texts = [
+        "Released under the Apache License", "Licensed under CC BY 4.0", "Licensed under CC BY-SA 4.0",
+        "This work is licensed under the GNU General Public License, version 2",
+        "It was released " + "and sold " * 20 + "under the old name, with a license.",
+        "All of it, " + "and more, " * 20 + "with rights reserved", "Released under the BSD License",
+    ]
+    rows = licenses.scan_licenses(table(spark, texts)).collect()
+    assert {r["doc_id"]: r["labels"] for r in rows} == dict(enumerate(["", "", "", "", "", "", "bsd"]))
