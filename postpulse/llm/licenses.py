@@ -24,11 +24,22 @@ NOTICES = (
     ),
     ("apache-2", "Licensed under the Apache License, Version 2.0", ("apache license", "2 0")),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0", ("cc by nc",)),
+    (
+        "cc-by-nc",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        ("attribution noncommercial 4 0",),
+    ),
     (
         "gpl-3",
         "This work is licensed under the GNU General Public License, version 3",
         ("gnu general public license", "version 3"),
     ),
+    (
+        "gpl-3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License",
+        ("gnu general public license", "version 3"),
+    ),
     ("bsd", "Released under the BSD License", ("bsd license",)),
     (
         "bsd",

@@ -190,3 +190,20 @@ def test_other_licenses_are_not_taken_for_known_ones(spark):
     ]
     rows = licenses.scan_licenses(table(spark, texts)).collect()
     assert {r["doc_id"]: r["labels"] for r in rows} == dict(enumerate(["", "", "", "", "", "", "bsd"]))
+
+
+def test_license_notices_run_across_lines(spark):
+    gpl = (
+        "# This program is free software: you can redistribute it and/or modify\n"
+        "# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."
+    )
+    texts = [
+        "Copyright X\n\nRedistribution and use in source and binary forms, with or without\n"
+        "modification, are permitted provided that the following conditions are met:",
+        gpl, gpl.replace("version 3", "version 2"), gpl.replace("General", "Lesser General"), "a b c\n" * 500 + gpl + "\nd e" * 500,
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated files",
+        "Released under\nMIT License",
+    ]
+    rows = licenses.scan_licenses(table(spark, texts)).collect()
+    assert {r["doc_id"]: r["labels"] for r in rows} == dict(enumerate(["bsd", "gpl-3", "", "", "gpl-3", "mit", "mit"]))
