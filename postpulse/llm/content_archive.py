@@ -112,22 +112,15 @@ def write_warc_files(spark: SparkSession, folder: str, target: str) -> None:
 def read_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """(id, payload_bytes, payload_sha1, record_type, refers_to) as the archive itself tells them.
 
-    Type and reference are read from the record's header, size and SHA-1 from
-    the stored payload.  Payloads are measured before the join, so their bytes
-    are read once each and not shuffled.
+    Type and reference are read from each restored record, size and SHA-1 from
+    its full payload.
     """
-    measured = _payloads(spark, folder).select(
-        "digest", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_sha1")
-    )
-    refers = F.regexp_extract("header", r"\r\nWARC-Refers-To: <urn:page:([^>]*)>", 1)
-    return (
-        spark.read.parquet(f"{folder}/headers")
-        .join(measured, "digest")
-        .select(
-            "id",
-            "payload_bytes",
-            "payload_sha1",
-            F.regexp_extract("header", r"\r\nWARC-Type: (\w+)", 1).alias("record_type"),
-            F.when(refers != "", refers).alias("refers_to"),
-        )
+    head = F.substring("record", F.lit(1), F.octet_length("header")).cast("string")
+    refers = F.regexp_extract("head", r"\r\nWARC-Refers-To: <urn:page:([^>]*)>", 1)
+    return read_records(spark, folder).withColumn("head", head).select(
+        "id",
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_sha1"),
+        F.regexp_extract("head", r"\r\nWARC-Type: (\w+)", 1).alias("record_type"),
+        F.when(refers != "", refers).alias("refers_to"),
     )

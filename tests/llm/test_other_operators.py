@@ -83,6 +83,14 @@ def test_each_speaker_becomes_the_assistant(spark):
     assert [ann["text"][s["start"] : s["stop"]] for s in ann["loss_spans"]] == ["Hi < |im_end|><|im_end|>", "Bye<|im_end|>"]
 
 
+def test_summaries_are_read_from_restored_records(spark, scratch, monkeypatch):
+    folder = os.path.join(scratch, uuid.uuid4().hex)
+    content_archive.write_archive(spark.createDataFrame([(1, "u", "a")], "page_id long, url string, html string"), folder)
+    restored, read = [], content_archive.read_records
+    monkeypatch.setattr(content_archive, "read_records", lambda *args: restored.append(args) or read(*args))
+    assert content_archive.read_summaries(spark, folder).first()["payload_bytes"] == 1 and restored
+
+
 def test_classifier_predicts_held_out_labels(spark):
     rng = random.Random(8)
     words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(300)]
