@@ -135,12 +135,67 @@ def _quotas(targets: DataFrame, shards: int) -> DataFrame:
     )
 
 
-def take_mixed(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def take_mixed(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """The rows of `docs` as often as the mix takes them, whole.
 
-    A document taken in part stays if at least half of it is taken.
+    Where the mix takes part of a document, either other documents of its source
+    stand in for that part, or it is taken whole and others go for the rest of it,
+    whichever brings the source nearer to its words in the mix.
     """
-    copies = F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + 0.5)
-    times = mixed.select(F.col("doc_id").alias("_id"), copies.cast("int").alias("_copies")).where("_copies > 0")
+    ensure_checkpoint_dir(docs.sparkSession)
+    sources = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{source_col}`").alias("source")).distinct()
+    rows = mixed.join(sources, "doc_id").select(
+        "doc_id", "source", "size",
+        F.floor(F.col("taken") / F.greatest("size", F.lit(1))).alias("copies"),
+        (F.col("taken") % F.greatest("size", F.lit(1))).alias("part"),
+    ).checkpoint()
+    times = rows.join(_exchanged(rows), "doc_id", "left")
+    times = times.select(
+        F.col("doc_id").alias("_id"), (F.col("copies") + F.coalesce("change", F.lit(0))).cast("int").alias("_copies")
+    ).where("_copies > 0")
     rows = docs.join(times, F.col(f"`{id_col}`") == F.col("_id"))
     return rows.withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_id", "_copies")
+
+
+def _exchanged(rows: DataFrame) -> DataFrame:
+    """(doc_id, change): documents to take once more or once less, so that none is taken in part.
+
+    `need` is how many words others must add (change 1) or give up (change -1).
+    Those that fit are moved in seeded order while they stay within it, and then
+    the one that comes nearest to what is left.
+    """
+    cut = rows.where("part > 0").select(F.col("source").alias("of"), F.col("doc_id").alias("cut_id"), "size", "part", F.col("copies").alias("passes"))
+    sides = F.array(
+        F.struct(F.lit(1).alias("change"), F.col("part").alias("need")),
+        F.struct(F.lit(-1).alias("change"), (F.col("size") - F.col("part")).alias("need")),
+    )
+    sides = cut.select("of", "cut_id", "passes", F.explode(sides).alias("side")).select("of", "cut_id", "passes", "side.*")
+    free = rows.where("part = 0 AND size > 0").join(
+        F.broadcast(sides), F.expr("source <=> of AND copies = passes + IF(change = 1, 0, 1)")
+    )
+    free = free.withColumn("place", F.xxhash64("doc_id")).withColumn("stretch", F.pmod("place", F.lit(STRETCHES)))
+    free = free.select("doc_id", "cut_id", "change", "need", "size", "place", "stretch", F.when(F.col("size") <= F.col("need"), F.col("size")).otherwise(0).alias("fits"))
+
+    keys = ["cut_id", "change", "stretch"]
+    before = Window.partitionBy("cut_id", "change").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = free.groupBy(*keys).agg(F.sum("fits").alias("words"))
+    starts = starts.select(*keys, F.coalesce(F.sum("words").over(before), F.lit(0)).alias("from"))
+    inside = Window.partitionBy(*keys).orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    free = free.withColumn("upto", F.sum("fits").over(inside)).join(starts, keys)
+    free = free.withColumn("moved", (F.col("fits") > 0) & (F.col("from") + F.col("upto") <= F.col("need"))).checkpoint()
+
+    done = free.where("moved").groupBy("cut_id", "change").agg(F.sum("size").alias("words"))
+    sides = sides.join(done, ["cut_id", "change"], "left")
+    sides = sides.select("cut_id", "change", (F.col("need") - F.coalesce("words", F.lit(0))).alias("gap"))
+    rest = free.where("NOT moved").join(F.broadcast(sides), ["cut_id", "change"])
+    rest = rest.select("cut_id", "change", "gap", F.abs(F.col("size") - F.col("gap")).alias("off"), "doc_id").where("off < gap")
+    last = rest.groupBy("cut_id", "change").agg(F.min(F.struct("off", "doc_id")).alias("last"))
+    sides = sides.join(last, ["cut_id", "change"], "left")
+    off = F.coalesce("last.off", "gap")
+    best = sides.groupBy("cut_id").agg(F.min(F.struct(off.alias("off"), (-F.col("change")).alias("back"), F.col("last.doc_id").alias("last_id"))).alias("b"))
+    best = best.select("cut_id", (-F.col("b.back")).alias("change"), "b.last_id").checkpoint()
+
+    moved = free.where("moved").join(F.broadcast(best), ["cut_id", "change"]).select("doc_id", "change")
+    single = best.where("last_id IS NOT NULL").select(F.col("last_id").alias("doc_id"), "change")
+    whole = best.where("change = -1").select(F.col("cut_id").alias("doc_id"), F.lit(1).alias("change"))
+    return moved.union(single).union(whole)

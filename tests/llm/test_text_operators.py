@@ -106,6 +106,18 @@ def test_mix_comes_near_targets_and_repeats_little(spark):
     assert mix(docs.limit(0)).collect() == []
 
 
+def test_whole_documents_come_near_the_mix(spark):
+    # One very long document; the mix ends at each place of it in turn.
+    sizes = [5000] + [7 + i % 30 for i in range(300)]
+    docs = table(spark, ["w " * n for n in sizes], ["a"] * len(sizes))
+    for part in (2400, 2600, 4990):
+        mixed = [(i, n, part if i == 0 else n if i < 150 else 0) for i, n in enumerate(sizes)]
+        want = sum(taken for _, _, taken in mixed)
+        kept = mixing.take_mixed(docs, spark.createDataFrame(mixed, "doc_id long, size long, taken long")).collect()
+        assert abs(sum(sizes[r["doc_id"]] for r in kept) - want) <= 7
+        assert len({r["doc_id"] for r in kept}) == len(kept)
+
+
 def test_packed_ids_are_whole_and_in_order(spark, texts):
     ranks = read_ranks()
     pieces = packing.pack_documents(table(spark, texts).repartition(2), ranks, capacity=64).collect()
