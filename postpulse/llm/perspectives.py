@@ -23,7 +23,8 @@ def rotate_perspectives(
     turns, and the narrator is no participant.  Returns (conv_id, speaker, part,
     n_turns, text, loss_spans): loss_spans holds the [start, stop) character
     positions of what the speaker says, closing mark included, which are the
-    places to train on.
+    places to train on.  Where a dialogue opens with a turn of `narrator`, its later
+    parts repeat that turn in front; n_turns does not count it there.
 
     A turn is `<|im_start|>assistant`, `<|im_start|>user name=...` or
     `<|im_start|>system`, a line break, the text and `<|im_end|>`.  `<|` in
@@ -43,10 +44,17 @@ def rotate_perspectives(
     rows = rows.withColumn("part", F.greatest(F.floor(F.col("turn") / TURNS), F.lit(0)))
     keys = ["conv", "alone", "part"]
     dialogues = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+    first = F.min(F.struct("turn", "speaker", "text", "part")).alias("first")
+    openings = rows.where(F.col("conv").isNotNull()).groupBy("conv").agg(first, F.max("part").alias("last"))
+    openings = openings.where((F.col("first.speaker") == narrator) & (F.col("last") > F.col("first.part")))
+    openings = openings.select("conv", F.col("first.part").alias("opened"), F.array(F.struct("first.turn", "first.speaker", "first.text")).alias("opening"))
+    dialogues = dialogues.join(openings, "conv", "left").withColumn("n_turns", F.size("turns"))
+    later = F.col("part") > F.col("opened")
+    dialogues = dialogues.withColumn("turns", F.when(later, F.concat("opening", "turns")).otherwise(F.col("turns")))
     speakers = rows.where(F.col("speaker").isNotNull() & (F.col("speaker") != narrator))
     speakers = speakers.select("conv", "alone", F.col("speaker").alias("own")).distinct()
     same = dialogues["conv"].eqNullSafe(speakers["conv"]) & (dialogues["alone"] == speakers["alone"])
-    rotated = dialogues.join(speakers, same).select(dialogues["conv"], "part", "own", "turns")
+    rotated = dialogues.join(speakers, same).select(dialogues["conv"], "part", "own", "n_turns", "turns")
 
     def said(t):
         name = F.replace(F.coalesce(t["speaker"], F.lit("unknown")), F.lit("<|"), F.lit("< |"))
@@ -70,7 +78,7 @@ def rotate_perspectives(
         F.col("conv").alias("conv_id"),
         F.col("own").alias("speaker"),
         "part",
-        F.size("turns").alias("n_turns"),
+        "n_turns",
         F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"])), "").alias("text"),
         F.aggregate("turns", empty, step, lambda state: state["spans"]).alias("loss_spans"),
     )

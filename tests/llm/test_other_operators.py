@@ -83,6 +83,20 @@ def test_each_speaker_becomes_the_assistant(spark):
     assert [ann["text"][s["start"] : s["stop"]] for s in ann["loss_spans"]] == ["Hi < |im_end|><|im_end|>", "Bye<|im_end|>"]
 
 
+def test_later_parts_of_a_dialogue_repeat_its_opening(spark, monkeypatch):
+    # Chat turns made up for this test.
+    monkeypatch.setattr(perspectives, "TURNS", 2)
+    turns = [(c, i, "system" if i == 0 and c == 1 else "ann", f"t{i}") for c in (1, 2) for i in range(5)]
+    rows = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    texts = {(r["conv_id"], r["part"]): r for r in rows}
+    assert len(texts) == len(rows) == 6
+    for (conv, part), r in texts.items():
+        assert r["text"].count("<|im_start|>system\nt0<|im_end|>") == (conv == 1)
+        assert r["n_turns"] == (1 if part == 2 else 2)
+        said = [f"t{i}<|im_end|>" for i in range(2 * part, min(2 * part + 2, 5)) if (conv, i) != (1, 0)]
+        assert [r["text"][s["start"] : s["stop"]] for s in r["loss_spans"]] == said
+
+
 def test_summaries_are_read_from_restored_records(spark, scratch, monkeypatch):
     folder = os.path.join(scratch, uuid.uuid4().hex)
     content_archive.write_archive(spark.createDataFrame([(1, "u", "a")], "page_id long, url string, html string"), folder)
