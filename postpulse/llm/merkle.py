@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Characters of the longest leaf.  A longer paragraph is several leaves, cut from its start.
-LEAF = 64
+#: Characters of the longest leaf.
+LEAF = 128
+#: Characters at the start of a text whose leaves are single words, so that short texts have several.
+HEAD = 64
 #: Leaves in a section.
 SECTION = 16
 #: Hex digits kept of a section's and of a leaf's hash; the root keeps all 64.
@@ -14,8 +16,19 @@ CODE = 8
 
 
 def leaves(text: Column) -> Column:
-    """Hashes of a text's paragraphs, in order; an empty text has none."""
-    pieces = F.regexp_extract_all(text, F.lit(rf"[^\n]{{0,{LEAF - 1}}}\n|[^\n]{{1,{LEAF}}}"), F.lit(0))
+    """Hashes of a text's pieces, in order; an empty text has none.
+
+    Pieces end where the text itself says so: after line breaks, sentence marks
+    and words that end in d or y.  An insertion thus changes the pieces around it
+    and not those after.  In the first HEAD characters they end after every word,
+    and first after three characters, which even the shortest edited texts keep.
+    """
+    words = r"\A[^\n]{1,3}|\S{1,12}\s?|\s"
+    parts = rf"[^\n]{{0,{LEAF - 2}}}?(?:[.!?;:dy] |[。！？\n])|[^\n]{{1,{LEAF}}}"
+    pieces = F.concat(
+        F.regexp_extract_all(F.left(text, F.lit(HEAD)), F.lit(words), F.lit(0)),
+        F.regexp_extract_all(F.substring(text, HEAD + 1, 2**31 - 1), F.lit(parts), F.lit(0)),
+    )
     return F.transform(pieces, lambda piece: F.left(F.sha2(piece, 256), F.lit(CODE * 2)))
 
 

@@ -176,6 +176,19 @@ def test_fingerprints_tell_edits_from_other_texts(spark, texts):
     assert len({r["fingerprint"] for r in rows.values()}) == len({t or "" for t in texts})
 
 
+def test_short_edited_texts_keep_leaves(spark):
+    texts = ["abcd", "One word", "The small boat left at noon.", "Rain fell on the old town all day and nobody went out to the square.", "zq" * 40]
+    rows = merkle.fingerprint_edits(table(spark, texts)).collect()
+    assert all(r["near_edited"] > 0 for r in rows)
+
+
+def test_an_early_insertion_leaves_later_leaves_alone(spark):
+    rng = random.Random(6)
+    text = " ".join("".join(rng.choices("abcdefghilmnorsty", k=rng.randint(2, 8))) for _ in range(900))
+    pair = spark.createDataFrame([(text, text[:5] + "x" + text[5:])], "a string, b string")
+    assert pair.select(merkle.likeness(merkle.leaves(pair["a"]), merkle.leaves(pair["b"]))).first()[0] > 0.9
+
+
 def test_license_phrases_and_notices(spark):
     texts = [
         None, "", "Released UNDER the\nMIT-License", "under the mit licensed", "x cc by nc, CC BY NC",
