@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from . import content_archive, cotraining, embedding_join, licenses, merkle, mixing, packing, perspectives
-from . import signature_join, token_sections
+from . import collocations, content_archive, cotraining, embedding_join, licenses, merkle, mixing, packing, perspectives
+from . import signature_join, token_sections, toxicity
 from .tokens import read_ranks
 
 #: Weights of the sources by name, in turn.
 SOURCE_WEIGHTS = (1, 2, 3)
 #: Documents are kept from this probability of good quality on.
 GOOD = 0.5
+#: Documents count as toxic from this probability on.
+TOXIC = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +87,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses that each document names."""
     return licenses.scan_licenses(_table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents; a quarter of the labels is held out, to judge the scores by."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = _table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
+    )
+
+
+def strong_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"))
