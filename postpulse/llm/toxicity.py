@@ -149,8 +149,21 @@ class Landmarks:
         total /= _norm(codes)[:, None]
         return np.add.reduceat(total, np.flatnonzero(np.diff(owners, prepend=-1)))
 
-    def features(self, words: Sequence[str], at_once: int = 4096) -> np.ndarray:
-        return np.concatenate([self.kernel(words[i : i + at_once]) @ self.axes for i in range(0, len(words), at_once)])
+    def features(self, sentences: Sequence[Sequence[str]], at_once: int = 4096) -> np.ndarray:
+        """Each sentence in the landmarks' space, `at_once` of all different words at a time."""
+        numbers: dict[str, int] = {}
+        word = np.array([numbers.setdefault(w, len(numbers)) for words in sentences for w in words], dtype=np.int64)
+        sentence = np.repeat(np.arange(len(sentences)), [len(words) for words in sentences])
+        order = np.argsort(word, kind="stable")
+        word, sentence, words = word[order], sentence[order], list(numbers)
+        total = np.zeros((len(sentences), self.axes.shape[1]), dtype=np.float32)
+        for start in range(0, len(words), at_once):
+            own = self.kernel(words[start : start + at_once]) @ self.axes.astype(np.float32)
+            low, high = np.searchsorted(word, (start, start + at_once))
+            for first in range(low, high, at_once):
+                part = slice(first, min(high, first + at_once))
+                np.add.at(total, sentence[part], own[word[part] - start])
+        return total
 
     def weights(self, decision: np.ndarray) -> np.ndarray:
         """The weight of each sequence in `used`, for a decision that is linear in the features."""
@@ -159,14 +172,15 @@ class Landmarks:
 
 def fit_machine(x: np.ndarray, side: np.ndarray, weight: np.ndarray, steps: int = 20) -> np.ndarray:
     """A linear support vector machine with squared hinge loss by Newton's method; its last number is the offset."""
-    x = np.column_stack((x, np.ones(len(x))))
+    x = np.column_stack((x, np.ones(len(x), dtype=x.dtype)))
     ridge = np.eye(x.shape[1])
     ridge[-1, -1] = 1e-6
     found = np.zeros(x.shape[1])
     for _ in range(steps):
-        inside = side * (x @ found) < 1
-        pull = x[inside].T * weight[inside]
-        last, found = found, np.linalg.solve(ridge + pull @ x[inside], pull @ side[inside])
+        inside = side * (x @ found.astype(x.dtype)) < 1
+        near = x[inside] * np.sqrt(weight[inside, None]).astype(x.dtype)
+        pull = near.T @ (side[inside] * np.sqrt(weight[inside])).astype(x.dtype)
+        last, found = found, np.linalg.solve(ridge + near.T @ near, pull.astype(float))
         if np.abs(found - last).max() < 1e-6:
             break
     return found
@@ -180,9 +194,7 @@ def learn_words(toxic: Sequence[tuple[int, Sequence[str]]], clean: Sequence[Sequ
     telling = {w: (n - usual * counts[1][w]) / np.sqrt(n + counts[1][w] + 1) for w, n in counts[0].items()}
     marks = Landmarks(sorted(telling, key=lambda w: (-telling[w], w))[:LANDMARKS])
 
-    vocabulary = {w: i for i, w in enumerate(sorted(set().union(*sentences)))}
-    of_words = marks.features(list(vocabulary))
-    x = np.stack([of_words[[vocabulary[w] for w in words]].sum(0) for words in sentences])
+    x = marks.features(sentences)
     side = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
     owner = np.array([document for document, _ in toxic])
     chosen = np.ones(len(toxic), dtype=bool)
