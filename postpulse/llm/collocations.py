@@ -6,9 +6,10 @@ The merged stripes give the count of every longer phrase, the total of the phras
 that they belong to, and its most frequent extension, which tells whether it only
 ever occurs as part of a longer one.
 
-A phrase is no more frequent than its parts.  So longer phrases are counted only
-where all their parts may be frequent, which a bitmap of fixed size tells tasks: it
-can let a rare part through but never holds a frequent one back.
+A phrase is no more frequent than the pairs of words in it.  So a first pass counts
+words and pairs by a hash, and stripes leave out what cannot be frequent.  A bitmap
+of fixed size tells tasks which hashes may be: it can let a rare phrase through,
+whose exact count then settles it, but never holds a frequent one back.
 """
 
 from __future__ import annotations
@@ -16,96 +17,56 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import count
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
+from .shingles import mix
 
-#: Bits of the map of frequent phrases.
+#: Bits of the map of hashes that may be frequent.
 BITS = 1 << 26
 #: Bytes of text that are counted at once.
 PIECE = 4 << 20
 #: Entries of stripes that a task holds before it hands them on.
-HELD = 1 << 20
+HELD = 1 << 18
 
 _BREAK = re.compile(rb"[.,;:!?\x0A-\x0D]")
-_STRIPE = "lang string, prefix string, next array<struct<word: string, n: long>>"
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
-    """Stripes (lang, prefix, words, next): what follows each phrase at least `least` times.
+    """Stripes (lang, prefix, next): what follows each phrase at least `least` times, as an array of (word, n).
 
-    `next` is an array of (word, n), and `words` the length of `prefix`, which is
-    empty for the counts of single words; there the empty word counts all of them.
-    Phrases have up to `longest` words, two at least, and
-    end at punctuation and line breaks.  A-Z count as a-z, null texts are empty,
-    and a null language is `und`.
+    The empty prefix has the counts of single words, and there the empty word
+    counts all of them.  Phrases have up to `longest` words and end at punctuation
+    and line breaks.  A-Z count as a-z, null texts are empty, and a null language
+    is `und`.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(
         F.coalesce(F.col(f"`{lang_col}`"), F.lit("und")).alias("lang"), F.encode(F.col(f"`{text_col}`"), "utf-8").alias("text")
     ).where("text IS NOT NULL")
-    words = merged(count_stripes(texts, 1, 1), least)
-    pairs = merged(count_stripes(texts, 2, 2, phrase_map(words)), least)
-    longer = merged(count_stripes(texts, 3, longest, phrase_map(pairs)), least) if longest > 2 else pairs.limit(0)
-    return words.union(pairs).union(longer).select(
-        "lang", "prefix", F.when(F.col("prefix") == "", 0).otherwise(F.size(F.split("prefix", " "))).alias("words"), "next"
-    )
-
-
-def merged(stripes: DataFrame, least: int) -> DataFrame:
-    """Merge partial stripes word by word; words that follow fewer than `least` times go."""
-    entries = stripes.select("lang", "prefix", F.inline("next")).groupBy("lang", "prefix", "word").agg(F.sum("n").alias("n"))
-    entries = entries.where(F.col("n") >= least).groupBy("lang", "prefix")
-    return entries.agg(F.collect_list(F.struct("word", "n")).alias("next")).checkpoint()
-
-
-def _phrase(word: str | Column = "word") -> Column:
-    return F.ltrim(F.concat_ws(" ", "prefix", word))
-
-
-def phrase_map(stripes: DataFrame) -> Broadcast:
-    """A bitmap of the phrases in merged stripes, as bytes; at most BITS bits reach the driver."""
-    place = F.pmod(F.crc32(F.encode(F.concat_ws(" ", "lang", _phrase()), "utf-8")), F.lit(BITS))
-    places = stripes.select("lang", "prefix", F.inline("next")).select(place.alias("place"))
-    blocks = places.groupBy(F.expr("place div 32").alias("block")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 32 as int))")).alias("bits"))
-    found = blocks.toPandas()
+    parts = frequent_parts(texts, least)
+    entries = texts.mapInArrow(
+        lambda batches: _count_stripes(batches, longest, parts.value), "lang string, prefix string, word array<string>, n array<long>"
+    ).select("lang", "prefix", F.inline(F.arrays_zip("word", "n")))
+    entries = entries.groupBy("lang", "prefix", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return entries.groupBy("lang", "prefix").agg(F.collect_list(F.struct("word", "n")).alias("next")).checkpoint()
+
+
+def frequent_parts(texts: DataFrame, least: int) -> Broadcast:
+    """The bitmap of words and pairs that may occur `least` times; at most BITS bits reach the driver."""
+    counts = texts.mapInArrow(_count_parts, "part long, n long").groupBy("part").agg(F.sum("n").alias("n"))
+    blocks = counts.where(F.col("n") >= least).select(F.expr(f"part & {BITS - 1}").alias("place")).groupBy(F.expr("place div 32").alias("block"))
+    found = blocks.agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 32 AS int))")).alias("bits")).toPandas()
     bits = np.zeros(BITS // 32, dtype=np.uint32)
     bits[found["block"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
-    return stripes.sparkSession.sparkContext.broadcast(bits)
-
-
-def count_stripes(texts: DataFrame, shortest: int, longest: int, parts: Broadcast | None = None) -> DataFrame:
-    """Partial stripes of phrases of `shortest` to `longest` words whose parts one word shorter than `shortest` are in `parts`."""
-
-    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        stripes: dict[tuple[str, str], Counter[str]] = defaultdict(Counter)
-        held = 0
-        for batch in batches:
-            for lang, own in batch.groupby("lang")["text"]:
-                for piece in pieces(own):
-                    if shortest == 1:
-                        stripes[lang, ""][""] += len(piece) - piece.count(b".")
-                    for prefix, word, n in phrases_in(piece, shortest, longest, lang, parts and parts.value):
-                        stripes[lang, prefix][word] += n
-                        held += 1
-                    if held > HELD:
-                        yield _rows(stripes)
-                        stripes.clear()
-                        held = 0
-        yield _rows(stripes)
-
-    return texts.mapInPandas(count, _STRIPE)
-
-
-def _rows(stripes: dict[tuple[str, str], Counter[str]]) -> pd.DataFrame:
-    rows = [(*key, [{"word": word, "n": n} for word, n in stripe.items()]) for key, stripe in stripes.items()]
-    return pd.DataFrame(rows, columns=["lang", "prefix", "next"])
+    return texts.sparkSession.sparkContext.broadcast(bits)
 
 
 def pieces(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
@@ -116,6 +77,7 @@ def pieces(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
         while start < len(text):
             cut = _BREAK.search(text, start + PIECE)
             end = cut.end() if cut else len(text)
+            # Bytes are lower-cased in ASCII only.
             held.append(_BREAK.sub(b" . ", text[start:end].lower()))
             size += end - start
             start = end
@@ -126,38 +88,93 @@ def pieces(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
         yield b" . ".join(held).split()
 
 
-def phrases_in(
-    words: Sequence[bytes], shortest: int, longest: int, lang: str, parts: np.ndarray | None
-) -> Iterator[tuple[str, str, int]]:
-    """(prefix, word, n) for every phrase of `shortest` to `longest` words whose parts may be frequent."""
-    numbers: dict[bytes, int] = {b".": 0}
-    word = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), dtype=np.int64, count=len(words))
-    # Phrases of one length have the same code where they are the same; `at` is where they start.
-    at, code = np.flatnonzero(word), word[word > 0]
+class Numbered:
+    """Words of a piece as numbers, 0 where a phrase must end, and the places where phrases of one word start."""
+
+    def __init__(self, words: Sequence[bytes]):
+        numbers: dict[bytes, int] = defaultdict(count(1).__next__, {b".": 0})
+        self.word = np.fromiter(map(numbers.__getitem__, words), dtype=np.int64, count=len(words))
+        self.size = len(numbers)
+        self.hash = np.fromiter(map(crc32, numbers), dtype=np.int64, count=self.size)
+        self.at = np.flatnonzero(self.word)
+
+    def parts(self, at: np.ndarray, length: int) -> np.ndarray:
+        """A hash of the one or two words from each place on."""
+        first = self.hash[self.word[at]].astype(np.uint64)
+        second = self.hash[self.word[at + 1]].astype(np.uint64) + np.uint64(1) if length == 2 else np.uint64(0)
+        return mix((first << np.uint64(32)) + second).astype(np.int64)
+
+    def onward(self, at: np.ndarray, length: int) -> np.ndarray:
+        """Whether the word after the first `length` ones from each place on belongs to the same phrase."""
+        return np.append(self.word, 0)[np.minimum(at + length, len(self.word))] > 0
+
+
+def _count_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for words in pieces(batch.column("text").to_pylist()):
+            own = Numbered(words)
+            pairs = own.at[own.onward(own.at, 1)]
+            for found in (own.parts(own.at, 1), own.parts(pairs, 2)):
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(found, return_counts=True)], names=["part", "n"])
+
+
+def phrases_in(words: Sequence[bytes], longest: int, frequent: np.ndarray) -> Iterator[tuple[bytes, bytes, int]]:
+    """(prefix, word, n) for every phrase of up to `longest` words whose parts may be frequent."""
+    own = Numbered(words)
+    single = own.at[_in_map(own.parts(own.at, 1), frequent)]
+    pairs = own.at[own.onward(own.at, 1)]
+    pairs = pairs[_in_map(own.parts(pairs, 2), frequent)]
+    paired = np.zeros(len(words) + 1, dtype=bool)
+    paired[pairs] = True
+    # Phrases of one length have the same code where they are the same.
+    at, code = single, own.word[single]
     for length in range(1, longest + 1):
         if length > 1:
-            inside = at + length - 1 < len(word)
-            at, code = at[inside], code[inside]
-            last = word[at + length - 1]
-            at, code = at[last > 0], (code * len(numbers) + last)[last > 0]
-            _, first, code, n = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
-        else:
-            code = code - 1
-            n, first = np.bincount(code), np.zeros(len(numbers) - 1, dtype=np.int64)
-            first[code[::-1]] = np.arange(len(code))[::-1]
-        if length == shortest - 1:
-            places = np.array([crc32(b" ".join((lang.encode(), *words[i : i + length]))) for i in at[first].tolist()], dtype=np.int64) % BITS
-            known = (parts[places // 32] >> (places % 32).astype(np.uint32) & 1).astype(bool)
-            usable = np.zeros(len(word) + 1, dtype=bool)
-            usable[at] = known[code]
-            at, code = at[known[code]], code[known[code]]
-        elif length >= shortest:
-            for i, times in zip(at[first].tolist(), n.tolist()):
-                yield b" ".join(words[i : i + length - 1]).decode(), words[i + length - 1].decode(), times
-        if shortest - 1 <= length < longest and shortest > 1:
-            # The next word must end a part that may be frequent as well.
-            onward = usable[at + length - shortest + 2]
-            at, code = at[onward], code[onward]
+            more = paired[at + length - 2]
+            at, code = at[more], code[more] * own.size + own.word[at[more] + length - 1]
+        _, first, code, n = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
+        for i, times in zip(at[first].tolist(), n.tolist()):
+            yield b" ".join(words[i : i + length - 1]), words[i + length - 1], times
+
+
+def _in_map(parts: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    place = parts & (BITS - 1)
+    return (frequent[place >> 5] >> (place & 31).astype(np.uint32) & 1).astype(bool)
+
+
+def _count_stripes(batches: Iterable[pa.RecordBatch], longest: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    stripes: dict[tuple[str, bytes], Counter[bytes]] = defaultdict(Counter)
+    held = 0
+    for batch in batches:
+        texts = defaultdict(list)
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+            texts[lang].append(text)
+        for lang, own in texts.items():
+            for words in pieces(own):
+                stripes[lang, b""][b""] += len(words) - words.count(b".")
+                for prefix, word, n in phrases_in(words, longest, frequent):
+                    stripes[lang, prefix][word] += n
+                    held += 1
+                if held > HELD:
+                    yield _rows(stripes)
+                    stripes.clear()
+                    held = 0
+    yield _rows(stripes)
+
+
+def _rows(stripes: dict[tuple[str, bytes], Counter[bytes]]) -> pa.RecordBatch:
+    ends = np.cumsum([0, *map(len, stripes.values())]).astype(np.int32)
+    words = pa.array([word for stripe in stripes.values() for word in stripe], pa.binary()).cast(pa.string())
+    counts = pa.array([n for stripe in stripes.values() for n in stripe.values()], pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array([lang for lang, _ in stripes], pa.string()),
+            pa.array([prefix for _, prefix in stripes], pa.binary()).cast(pa.string()),
+            pa.ListArray.from_arrays(ends, words),
+            pa.ListArray.from_arrays(ends, counts),
+        ],
+        names=["lang", "prefix", "word", "n"],
+    )
 
 
 def collocations(
@@ -174,13 +191,13 @@ def collocations(
     the result is empty.
     """
     stripes = frequent_phrases(docs, longest, least, lang_col, text_col)
-    found = stripes.select("lang", "prefix", "words", F.inline("next")).select(
-        "lang", "prefix", _phrase().alias("phrase"), (F.col("words") + 1).alias("words"), "n"
-    ).checkpoint()
+    phrase = F.ltrim(F.concat_ws(" ", "prefix", "word"))
+    found = stripes.select("lang", "prefix", F.inline("next")).select("lang", phrase.alias("phrase"), "n")
+    found = found.withColumn("words", F.size(F.split("phrase", " "))).checkpoint()
     totals = found.where("phrase = ''").select("lang", F.col("n").alias("total"))
 
     # What follows a phrase most often is in its own stripe; what stands before it, in those of longer phrases.
-    after = stripes.where("words > 0").select("lang", F.col("prefix").alias("phrase"), F.array_max("next.n").alias("n"))
+    after = stripes.where("prefix <> ''").select("lang", F.col("prefix").alias("phrase"), F.array_max("next.n").alias("n"))
     before = found.where("words > 2").select("lang", F.regexp_replace("phrase", "^[^ ]+ ", "").alias("phrase"), "n")
     longer = after.union(before).groupBy("lang", "phrase").agg(F.max("n").alias("longer"))
     whole = found.where("words > 1").join(longer, ["lang", "phrase"], "left").where("longer IS NULL OR longer < n")
