@@ -6,8 +6,8 @@ The merged stripes give the count of every longer phrase, the total of the phras
 that they belong to, and its most frequent extension, which tells whether it only
 ever occurs as part of a longer one.
 
-A phrase is no more frequent than the pairs of words in it.  So a first pass counts
-words and pairs by a hash, and stripes leave out what cannot be frequent.  A bitmap
+A phrase is no more frequent than the parts of up to three words in it.  So a first
+pass counts those by a hash, and stripes leave out what cannot be frequent.  A bitmap
 of fixed size tells tasks which hashes may be: it can let a rare phrase through,
 whose exact count then settles it, but never holds a frequent one back.
 """
@@ -31,6 +31,8 @@ from .shingles import mix
 
 #: Bits of the map of hashes that may be frequent.
 BITS = 1 << 26
+#: Words of the longest parts that are counted by hash.
+PART = 3
 #: Bytes of text that are counted at once.
 PIECE = 4 << 20
 #: Entries of stripes that a task holds before it hands them on.
@@ -60,7 +62,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, lang_c
 
 
 def frequent_parts(texts: DataFrame, least: int) -> Broadcast:
-    """The bitmap of words and pairs that may occur `least` times; at most BITS bits reach the driver."""
+    """The bitmap of parts that may occur `least` times; at most BITS bits reach the driver."""
     counts = texts.mapInArrow(_count_parts, "part long, n long").groupBy("part").agg(F.sum("n").alias("n"))
     blocks = counts.where(F.col("n") >= least).select(F.expr(f"part & {BITS - 1}").alias("place")).groupBy(F.expr("place div 32").alias("block"))
     found = blocks.agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 32 AS int))")).alias("bits")).toPandas()
@@ -95,53 +97,47 @@ class Numbered:
         numbers: dict[bytes, int] = defaultdict(count(1).__next__, {b".": 0})
         self.word = np.fromiter(map(numbers.__getitem__, words), dtype=np.int64, count=len(words))
         self.size = len(numbers)
-        self.hash = np.fromiter(map(crc32, numbers), dtype=np.int64, count=self.size)
+        self.hash = np.fromiter(map(crc32, numbers), dtype=np.uint64, count=self.size)
         self.at = np.flatnonzero(self.word)
 
-    def parts(self, at: np.ndarray, length: int) -> np.ndarray:
-        """A hash of the one or two words from each place on."""
-        first = self.hash[self.word[at]].astype(np.uint64)
-        second = self.hash[self.word[at + 1]].astype(np.uint64) + np.uint64(1) if length == 2 else np.uint64(0)
-        return mix((first << np.uint64(32)) + second).astype(np.int64)
-
-    def onward(self, at: np.ndarray, length: int) -> np.ndarray:
-        """Whether the word after the first `length` ones from each place on belongs to the same phrase."""
-        return np.append(self.word, 0)[np.minimum(at + length, len(self.word))] > 0
+    def parts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For parts of one word, of two and so on up to PART: the places where they start, and a hash of each."""
+        at = self.at
+        part = mix(self.hash[self.word[at]])
+        for length in range(1, PART + 1):
+            yield at, part.view(np.int64)
+            inside = np.append(self.word, 0)[np.minimum(at + length, len(self.word))] > 0
+            at = at[inside]
+            part = mix(part[inside] + self.hash[self.word[at + length]])
 
 
 def _count_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in pieces(batch.column("text").to_pylist()):
-            own = Numbered(words)
-            pairs = own.at[own.onward(own.at, 1)]
-            for found in (own.parts(own.at, 1), own.parts(pairs, 2)):
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(found, return_counts=True)], names=["part", "n"])
+            for _, part in Numbered(words).parts():
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(part, return_counts=True)], names=["part", "n"])
 
 
 def phrases_in(words: Sequence[bytes], longest: int, frequent: np.ndarray) -> Iterator[tuple[bytes, bytes, int]]:
     """(prefix, word, n) for every phrase of up to `longest` words whose parts may be frequent."""
     own = Numbered(words)
-    single = own.at[_in_map(own.parts(own.at, 1), frequent)]
-    pairs = own.at[own.onward(own.at, 1)]
-    pairs = pairs[_in_map(own.parts(pairs, 2), frequent)]
-    paired = np.zeros(len(words) + 1, dtype=bool)
-    paired[pairs] = True
-    # Phrases of one length have the same code where they are the same.
-    at, code = single, own.word[single]
+    # Where a part starts that may be frequent, by its length; a longer phrase needs all of its longest parts.
+    open_ = np.zeros((PART + 1, len(words) + 1), dtype=bool)
+    for length, (at, part) in enumerate(own.parts(), start=1):
+        place = part & (BITS - 1)
+        open_[length, at] = frequent[place >> 5] >> (place & 31).astype(np.uint32) & 1
+    at, code = own.at, np.zeros(len(own.at), dtype=np.int64)
     for length in range(1, longest + 1):
-        if length > 1:
-            more = paired[at + length - 2]
-            at, code = at[more], code[more] * own.size + own.word[at[more] + length - 1]
+        known = min(length, PART)
+        kept = open_[known, at + length - known]
+        # Phrases of one length have the same code where they are the same.
+        at = at[kept]
+        code = code[kept] * own.size + own.word[at + length - 1]
         _, first, code, n = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
         for i, times in zip(at[first].tolist(), n.tolist()):
             yield b" ".join(words[i : i + length - 1]), words[i + length - 1], times
 
 
-def _in_map(parts: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    place = parts & (BITS - 1)
-    return (frequent[place >> 5] >> (place & 31).astype(np.uint32) & 1).astype(bool)
-
-
 def _count_stripes(batches: Iterable[pa.RecordBatch], longest: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     stripes: dict[tuple[str, bytes], Counter[bytes]] = defaultdict(Counter)
     held = 0
