@@ -34,7 +34,7 @@ BITS = 1 << 26
 #: Words of the longest parts that are counted by hash.
 PART = 3
 #: Bytes of text that are counted at once.
-PIECE = 4 << 20
+PIECE = 2 << 20
 #: Entries of stripes that a task holds before it hands them on.
 HELD = 1 << 18
 
@@ -63,7 +63,8 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, lang_c
 
 def frequent_parts(texts: DataFrame, least: int) -> Broadcast:
     """The bitmap of parts that may occur `least` times; at most BITS bits reach the driver."""
-    counts = texts.mapInArrow(_count_parts, "part long, n long").groupBy("part").agg(F.sum("n").alias("n"))
+    # Tasks have added up their own parts, so these are dealt out before they are added up again.
+    counts = texts.mapInArrow(_count_parts, "part long, n long").repartition("part").groupBy("part").agg(F.sum("n").alias("n"))
     blocks = counts.where(F.col("n") >= least).select(F.expr(f"part & {BITS - 1}").alias("place")).groupBy(F.expr("place div 32").alias("block"))
     found = blocks.agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 32 AS int))")).alias("bits")).toPandas()
     bits = np.zeros(BITS // 32, dtype=np.uint32)
