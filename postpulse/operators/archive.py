@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import CLASSES, NEUTRAL
 from ..functions.messages import decode_delimited, decode_json
-from .scoring import collapse_and_score, label, scorer_tables
+from .scoring import label, score_texts, scorer_tables
 
 MESSAGE_KEY = ("topic", "partition", "offset")
 
@@ -81,9 +81,8 @@ def rescore(archive: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> Dat
     rows = archive.select(
         *MESSAGE_KEY, *kept, F.col("score").alias("old_score"), F.col("sentiment").alias("old_sentiment")
     )
-    carry = [*kept, "old_score", "old_sentiment"]
-    scored = collapse_and_score(rows, MESSAGE_KEY, carry, scorer_tables(lexicon, modifiers))
-    return scored.select(*MESSAGE_KEY, *carry, "score", label("score").alias("sentiment"))
+    scored = score_texts(rows, MESSAGE_KEY, scorer_tables(lexicon, modifiers))
+    return scored.withColumn("sentiment", label("score"))
 
 
 def duplicate_posts(archive: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Archive against live: eight engagement metrics, store differences, disagreements.
 
-Both stores are stacked into one DataFrame with a ``side`` column and every
-measure of both sides is computed in a single aggregation, so each store is
-scanned once and no join is needed.  "Posts per active author" is rows over
-author groups (null authors form one group), which equals the mean of the
-per-author counts without a second aggregation.
+Both stores are stacked into one DataFrame with a ``side`` column and added up by
+side and author first, then by side.  So each store is scanned once, authors are
+counted without a distinct count, which would multiply all rows, and no join is
+needed.  "Posts per active author" is the mean count per author, for which null
+authors are one author.
 """
 
 from __future__ import annotations
@@ -44,35 +44,55 @@ def _stack(archive: DataFrame, live: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
+def _author_sums(stacked: DataFrame) -> DataFrame:
+    """Sums and counts of each author on each side."""
+    engagement = F.col("likes").cast("bigint") + F.col("retweets").cast("bigint")
+    measured = {
+        "engagement": engagement,
+        "score": F.col("score"),
+        "likes": F.col("likes"),
+        "retweets": F.col("retweets"),
+        POSITIVE: F.when(F.col("sentiment") == POSITIVE, engagement),
+        NEGATIVE: F.when(F.col("sentiment") == NEGATIVE, engagement),
+    }
+    sums = [F.sum(value).alias(f"{name}_sum") for name, value in measured.items()]
+    counts = [F.count(value).alias(f"{name}_count") for name, value in measured.items()]
+    return stacked.groupBy("side", "user_name").agg(F.count(F.lit(1)).alias("posts"), *sums, *counts)
+
+
 def _measures(side: str) -> dict[str, Column]:
     on = F.col("side") == F.lit(side)
-    eng = F.col("likes").cast("bigint") + F.col("retweets").cast("bigint")
-    rows = F.count_if(on)
-    authors = F.count_distinct(F.when(on, F.col("user_name")))
-    null_group = F.max(F.when(on & F.col("user_name").isNull(), F.lit(1)).otherwise(F.lit(0)))
+
+    def total(column: str) -> Column:
+        return F.sum(F.when(on, F.col(column)))
+
+    def mean(name: str) -> Column:
+        return F.try_divide(total(f"{name}_sum").cast("double"), total(f"{name}_count").cast("double"))
+
+    def posts_per(authors: Column) -> Column:
+        return F.try_divide(total("posts").cast("double"), authors.cast("double"))
+
     return {
-        METRIC_TOTAL_ENGAGEMENT: F.sum(F.when(on, eng)).cast("double"),
-        METRIC_AVG_SCORE: F.avg(F.when(on, F.col("score"))),
-        METRIC_POSTS_PER_USER: F.try_divide(rows.cast("double"), F.when(authors > 0, authors).cast("double")),
-        METRIC_AVG_LIKES: F.avg(F.when(on, F.col("likes"))),
-        METRIC_AVG_RETWEETS: F.avg(F.when(on, F.col("retweets"))),
-        METRIC_POSITIVE_ENGAGEMENT: F.avg(F.when(on & (F.col("sentiment") == POSITIVE), eng)),
-        METRIC_NEGATIVE_ENGAGEMENT: F.avg(F.when(on & (F.col("sentiment") == NEGATIVE), eng)),
-        METRIC_POSTS_PER_ACTIVE_USER: F.try_divide(
-            rows.cast("double"), F.when(authors + null_group > 0, authors + null_group).cast("double")
-        ),
+        METRIC_TOTAL_ENGAGEMENT: total("engagement_sum").cast("double"),
+        METRIC_AVG_SCORE: mean("score"),
+        METRIC_POSTS_PER_USER: posts_per(F.count_if(on & F.col("user_name").isNotNull())),
+        METRIC_AVG_LIKES: mean("likes"),
+        METRIC_AVG_RETWEETS: mean("retweets"),
+        METRIC_POSITIVE_ENGAGEMENT: mean(POSITIVE),
+        METRIC_NEGATIVE_ENGAGEMENT: mean(NEGATIVE),
+        METRIC_POSTS_PER_ACTIVE_USER: posts_per(F.count_if(on)),
     }
 
 
 def compare(archive: DataFrame, live: DataFrame, metrics=OVERVIEW + ENGAGEMENT) -> DataFrame:
     """(metric, batch_value, stream_value) for the chosen metrics, in their order."""
-    stacked = _stack(archive, live)
+    authors = _author_sums(_stack(archive, live))
     per_side = {side: _measures(side) for side in SIDES}
     aggs = []
     for i, _ in enumerate(metrics):
         for side in SIDES:
             aggs.append(per_side[side][metrics[i]].cast("double").alias(f"m{i}_{side}"))
-    wide = stacked.agg(*aggs)
+    wide = authors.agg(*aggs)
     rows = F.array(
         *[
             F.struct(

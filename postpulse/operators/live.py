@@ -28,7 +28,7 @@ from .intake import (
     with_typed,
 )
 from .ranking import row_number_by
-from .scoring import collapse_and_score, label, scorer_tables
+from .scoring import WordTable, label, score_texts, scorer_tables
 
 CURRENT_COLUMNS = (
     "post_id",
@@ -64,19 +64,17 @@ def line_order(feed: DataFrame) -> DataFrame:
     return row_number_by(keyed.select("src_file", "line_no", "batch_id"), ["batch_id", "line_no"], "seq")
 
 
-def checked_lines(feed: DataFrame, tables: tuple) -> DataFrame:
+def checked_lines(feed: DataFrame, tables: WordTable) -> DataFrame:
     """Distinct non-header lines, raw and typed, with `reason`, `times` and `score`; rejected ones included.
 
     Copies are exact, so they collapse by all their fields, in every task before
     the shuffle; that also spreads the lines over the cluster however few files
-    they came in.  Then each typed line carries its fields in one array element
-    and its tokens in the others (see :func:`collapse_and_score`), and the
-    aggregation by line key returns the fields and the score.
+    they came in.
     """
     raw = drop_header(feed).select(*line_key_columns(), *RAW_COLUMNS)
     once = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("times"))
-    carry = [*RAW_COLUMNS, *TYPED_COLUMNS, "times"]
-    return collapse_and_score(with_typed(once).select(*LINE_KEY, *carry), LINE_KEY, carry, tables).drop("copies")
+    typed = with_typed(once).select(*LINE_KEY, *RAW_COLUMNS, *TYPED_COLUMNS, "times")
+    return score_texts(typed, LINE_KEY, tables)
 
 
 def accepted_scores(checked: DataFrame, *more: str) -> DataFrame:

@@ -17,18 +17,18 @@ modifier words from a modifier table):
 * the sum gets 0.292 per '!' (at most four) towards its sign and is
   normalised to ``s / sqrt(s^2 + 15)``, rounded half away from zero.
 
-Plan: tokens and their three predecessors are built inside the row's array,
-``inline`` turns them into rows, and the lexicon and modifier tables are
-joined.  Only lexicon
-hits survive the first join, so the modifier joins see few rows.  Sums are
-aggregated back by the line key with a map-side partial aggregation; when the
-input is already hash-partitioned by that key no exchange of the text is
-needed at all.
+Plan: the lexicon and the modifier words are one small constant table, which
+every task looks tokens up in, so a text is scored within its row and nothing is
+shuffled.  A table of more than ``LARGEST`` words is joined with the tokens
+instead; then only numbers are added up by row, and joined back to it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import string
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,8 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_SCORER, ScorerSettings
 from ..functions.parsing import WHITESPACE, strip_ws
 
-_PUNCT_ENDS = r"^\p{Punct}+|\p{Punct}+$"
+#: Words of a lexicon that tasks can look up without a join.
+LARGEST = 100_000
 
 
 def load_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def tokens(text: Column | str) -> Column:
     raw = F.filter(F.split(F.coalesce(t, F.lit("")), f"{WHITESPACE}+"), lambda x: x != F.lit(""))
 
     def strip(tok: Column) -> Column:
-        inner = F.regexp_replace(tok, _PUNCT_ENDS, "")
+        inner = F.btrim(tok, F.lit(string.punctuation))
         return F.when(F.length(inner) < 2, tok).otherwise(inner)
 
     return F.filter(F.transform(raw, strip), lambda x: F.length(x) > 1)
@@ -81,124 +82,134 @@ def exclamations(text: Column | str) -> Column:
     return F.length(t) - F.length(F.replace(t, F.lit("!"), F.lit("")))
 
 
-def scorer_tables(lexicon: DataFrame, modifiers: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Lexicon (modifier words removed), modifier table and contrast words.
+@dataclass(frozen=True)
+class WordTable:
+    """What is known of each word: (token, valence, kind, scalar); and the same as a constant if it is small."""
 
-    Load them once and pass the result as `tables=` to score many inputs
-    (for example every micro-batch of a stream).  Spark broadcasts the tables
-    when they are small enough, and shuffles them otherwise.
+    words: DataFrame
+    constant: Column | None
+    buckets: int
+
+    def look_up(self, token: Column) -> Column:
+        """The struct of a lower-case token, null for an unknown one."""
+        bucket = F.get(self.constant, F.pmod(F.xxhash64(token), F.lit(self.buckets)).cast("int"))
+        return F.get(F.filter(bucket, lambda word: word["token"] == token), F.lit(0))
+
+
+def scorer_tables(lexicon: DataFrame, modifiers: DataFrame, largest: int = LARGEST) -> WordTable:
+    """The lexicon and the modifiers as one table.
+
+    Load it once and pass it on to score many inputs, for example every
+    micro-batch of a stream.
     """
     mods = load_modifiers(modifiers)
     # Modifier words give 0 even if the lexicon lists them.
-    lex = load_lexicon(lexicon).join(mods, "token", "left_anti").select("token", "valence")
-    contrast_words = [r["token"] for r in mods.filter(F.col("kind") == "contrast").select("token").collect()]
-    return lex, mods, contrast_words
-
-
-def collapse_and_score(
-    rows: DataFrame,
-    key: Sequence[str],
-    carry: Sequence[str],
-    tables: tuple,
-    text: str = "text",
-    settings: ScorerSettings = DEFAULT_SCORER,
+    lex = load_lexicon(lexicon).join(mods, "token", "left_anti").where("valence IS NOT NULL")
+    words = lex.select("token", "valence").unionByName(mods, allowMissingColumns=True)
+    held = words.select("*", F.xxhash64("token").alias("hash")).limit(largest + 1).collect()
+    if len(held) > largest:
+        return WordTable(words, None, 0)
+    table: list[list[dict]] = [[] for _ in range(max(1, len(held)))]
+    for *word, hash_ in held:
+        table[hash_ % len(table)].append(dict(zip(words.columns, word)))
+    schema = "array<array<struct<token: string, valence: double, kind: string, scalar: double>>>"
+    return WordTable(words, F.from_json(F.lit(json.dumps(table)), schema), len(table))
+
+
+def score_texts(
+    rows: DataFrame, key: Sequence[str], tables: WordTable, text: str = "text", settings: ScorerSettings = DEFAULT_SCORER
 ) -> DataFrame:
-    """Collapse rows that share `key` and score their text, in one scan and one aggregation.
-
-    Every row becomes an array: one element carrying the row's `carry`
-    columns, then one element per token with its three predecessors.
-    ``inline`` turns the array into rows in place, the lexicon and modifier
-    tables are joined, and a single aggregation by `key`
-    (partial before the shuffle) returns each key once with its `carry`
-    columns, `copies` (rows sharing the key, which are copies of one line)
-    and `score`.  The text is read and shuffled once.
-    """
-    lex_small, mods_small, contrast_words = tables
-    carry_struct = F.struct(*[F.col(c) for c in carry])
-    carry_type = rows.select(carry_struct.alias("c")).schema[0].dataType.simpleString()
-    if contrast_words:
-        contrast_at = F.array_min(
-            F.filter(
-                F.transform(F.col("_toks"), lambda x, i: F.when(F.lower(x).isin(contrast_words), i)),
-                lambda p: p.isNotNull(),
-            )
-        )
-    else:
-        contrast_at = F.lit(None).cast("int")
-    prepared = rows.select(*key, carry_struct.alias("_row"), tokens(text).alias("_toks"), text).withColumns(
-        {
-            "_caps_mixed": F.exists(F.col("_toks"), _is_all_caps)
-            & F.exists(F.col("_toks"), lambda x: x != F.upper(x)),
-            "_contrast_at": contrast_at,
-            "_bangs": F.least(exclamations(text), F.lit(settings.max_exclamations)),
-        }
-    )
-    no_text = F.lit(None).cast("string")
-    row_element = F.array(
-        F.struct(
-            F.lit(-1).alias("pos"), no_text.alias("tok"), no_text.alias("p1"), no_text.alias("p2"),
-            no_text.alias("p3"), F.col("_row").alias("row"),
-        )
-    )
-    token_elements = F.transform(
-        F.col("_toks"),
-        lambda x, i: F.struct(
-            i.alias("pos"),
-            x.alias("tok"),
-            F.lower(F.get(F.col("_toks"), i - 1)).alias("p1"),
-            F.lower(F.get(F.col("_toks"), i - 2)).alias("p2"),
-            F.lower(F.get(F.col("_toks"), i - 3)).alias("p3"),
-            F.lit(None).cast(carry_type).alias("row"),
-        ),
-    )
-    exploded = prepared.select(
-        *key, "_caps_mixed", "_contrast_at", "_bangs", F.inline(F.concat(row_element, token_elements))
-    )
-    hits = exploded.join(lex_small, F.lower(F.col("tok")) == lex_small["token"], "left").filter(
-        (F.col("pos") < 0) | F.col("valence").isNotNull()
-    )
-    for d in (1, 2, 3):
-        m = mods_small.select(
-            F.col("token").alias(f"_m{d}_token"),
-            F.col("kind").alias(f"_m{d}_kind"),
-            F.col("scalar").alias(f"_m{d}_scalar"),
-        )
-        hits = hits.join(m, F.col(f"p{d}") == F.col(f"_m{d}_token"), "left")
-    contrib = _contribution(settings)
-    is_row = F.col("pos") < 0
-    agg = hits.groupBy(*key).agg(
-        *[F.first(F.col("row")[c], ignorenulls=True).alias(c) for c in carry],
-        F.sum(F.when(is_row, F.lit(1))).cast("bigint").alias("copies"),
-        F.sum(F.when(~is_row, contrib)).alias("_s"),
-        F.max("_bangs").alias("_bangs"),
-    )
+    """`rows` with the `score` of their text; no two rows share `key`."""
+    if tables.constant is not None:
+        total = _once(tokens(text), lambda toks: _summed_in_row(toks, tables, settings))
+        # Unpacked from an array of one, so that no later filter or expression computes the row again.
+        row = F.struct(*map(F.col, rows.columns), _compound(total, text, settings).alias("score"))
+        return rows.select(F.inline(F.array(row)))
+    summed = _summed_by_join(rows, key, tables.words, text, settings)
+    return summed.select(*rows.columns, _compound(F.col("_sum"), text, settings).alias("score"))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once per row however often it is used, inside functions of arrays too."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _compound(total: Column, text: str, settings: ScorerSettings) -> Column:
+    """The score in [-1, 1] of a sum of weighted valences."""
+    bangs = F.least(exclamations(text), F.lit(settings.max_exclamations)) * settings.exclamation_boost
     # Valences that cancel out leave a rounding error, which must not count as a mood.
-    s = F.round(F.coalesce(F.col("_s") / F.col("copies"), F.lit(0.0)), 10)
-    s2 = s + F.signum(s) * F.col("_bangs") * settings.exclamation_boost
-    score = F.round(s2 / F.sqrt(s2 * s2 + F.lit(settings.normalization_alpha)), settings.places)
-    return agg.withColumn("score", score).drop("_s", "_bangs")
+    loud = _once(F.round(total, 10), lambda s: s + F.signum(s) * bangs)
+    return _once(loud, lambda s: F.round(s / F.sqrt(s * s + settings.normalization_alpha), settings.places))
+
+
+def _summed_in_row(toks: Column, tables: WordTable, settings: ScorerSettings) -> Column:
+    """The sum of the weighted valences of `toks`, which are looked up in the constant table."""
+
+    def add_up(known: Column, caps_mixed: Column, contrast_at: Column) -> Column:
+        def part(word: Column, i: Column) -> Column:
+            before = [F.get(known, i - d) for d in (1, 2, 3)]
+            weighted = _contribution(word["valence"], F.get(toks, i), i, before, caps_mixed, contrast_at, settings)
+            return F.when(word["valence"].isNotNull(), weighted).otherwise(0.0)
+
+        return F.aggregate(F.transform(known, part), F.lit(0.0), lambda total, x: total + x)
 
+    def with_known(known: Column) -> Column:
+        contrast = F.array_position(F.transform(known, lambda word: F.coalesce(word["kind"], F.lit(""))), "contrast")
+        whole = F.struct(_caps_mixed(toks).alias("caps"), (F.nullif(contrast, F.lit(0)) - 1).alias("contrast"))
+        return _once(whole, lambda text: add_up(known, text["caps"], text["contrast"]))
 
-def _contribution(settings: ScorerSettings) -> Column:
-    """Weighted valence of one token row carrying its lexicon and modifier matches."""
-    v0 = F.col("valence")
-    v1 = v0 + F.when(_is_all_caps(F.col("tok")) & F.col("_caps_mixed"), F.signum(v0) * settings.caps_boost).otherwise(0.0)
+    return _once(F.transform(toks, lambda token: tables.look_up(F.lower(token))), with_known)
+
+
+def _caps_mixed(toks: Column) -> Column:
+    """Whether a text has all-caps tokens and others."""
+    return F.exists(toks, _is_all_caps) & F.exists(toks, lambda x: x != F.upper(x))
+
+
+def _summed_by_join(rows: DataFrame, key: Sequence[str], words: DataFrame, text: str, settings: ScorerSettings) -> DataFrame:
+    """Each row with the `_sum` of its weighted valences; tokens meet the words in joins and leave only numbers."""
+    read = rows.select(*key, tokens(text).alias("_toks"))
+    found = read.select(*key, F.posexplode("_toks").alias("_at", "_token"), "_toks")
+    found = found.join(words.withColumnRenamed("token", "_known"), F.lower("_token") == F.col("_known"))
+    contrasts = found.where("kind = 'contrast'").groupBy(*key).agg(F.min("_at").alias("_contrast_at"))
+    hits = found.where("valence IS NOT NULL").select(
+        *key, "_at", "_token", "valence", _caps_mixed(F.col("_toks")).alias("_caps_mixed"),
+        *[F.lower(F.get("_toks", F.col("_at") - d)).alias(f"_before{d}") for d in (1, 2, 3)],
+    )
+    for d in (1, 2, 3):
+        modifier = words.select(F.col("token").alias(f"_word{d}"), F.struct("kind", "scalar").alias(f"_modifier{d}"))
+        hits = hits.join(modifier, F.col(f"_before{d}") == F.col(f"_word{d}"), "left")
+    before = [F.col(f"_modifier{d}") for d in (1, 2, 3)]
+    part = _contribution(*map(F.col, ("valence", "_token", "_at")), before, F.col("_caps_mixed"), F.col("_contrast_at"), settings)
+    sums = hits.join(contrasts, list(key), "left").groupBy(*key).agg(F.sum(part).alias("_found"))
+    return rows.join(sums, list(key), "left").withColumn("_sum", F.coalesce("_found", F.lit(0.0)))
+
+
+def _contribution(
+    valence: Column,
+    token: Column,
+    at: Column,
+    before: Sequence[Column],
+    caps_mixed: Column,
+    contrast_at: Column,
+    settings: ScorerSettings,
+) -> Column:
+    """Weighted valence of a token, given what is known of the words one, two and three places `before` it."""
+    own = valence + F.when(caps_mixed & _is_all_caps(token), F.signum(valence) * settings.caps_boost).otherwise(0.0)
     degree = F.lit(0.0)
     negation = F.lit(1.0)
-    for d, weight in zip((1, 2, 3), settings.distance_weights):
-        kind = F.col(f"_m{d}_kind")
+    for word, weight in zip(before, settings.distance_weights):
         # A modifier without a scalar changes nothing.
-        scalar = F.col(f"_m{d}_scalar")
+        kind, scalar = word["kind"], word["scalar"]
         degree = degree + F.when(kind.isin("booster", "dampener") & scalar.isNotNull(), scalar * weight).otherwise(0.0)
         negation = negation * F.when((kind == F.lit("negator")) & scalar.isNotNull(), scalar).otherwise(1.0)
-    v3 = (v1 + degree * F.signum(v1)) * negation
     contrast = (
-        F.when(F.col("_contrast_at").isNull(), F.lit(1.0))
-        .when(F.col("pos") < F.col("_contrast_at"), F.lit(settings.contrast_before))
-        .when(F.col("pos") > F.col("_contrast_at"), F.lit(settings.contrast_after))
+        F.when(contrast_at.isNull(), F.lit(1.0))
+        .when(at < contrast_at, F.lit(settings.contrast_before))
+        .when(at > contrast_at, F.lit(settings.contrast_after))
         .otherwise(F.lit(0.0))
     )
-    return v3 * contrast
+    return (own + degree * F.signum(own)) * negation * contrast
 
 
 def label(score: Column | str, upper: bool = False) -> Column:

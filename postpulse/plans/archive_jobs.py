@@ -16,7 +16,7 @@ from ..operators import archive as A
 from ..operators import compare as C
 from ..operators import monitoring as M
 from ..operators import reports as R
-from ..operators.intake import accepted_lines, expand_copies
+from ..operators.intake import LINE_KEY, accepted_lines, expand_copies
 from ..operators.intake import reject_posts as intake_rejects
 from ..session import prepare
 from ..sources.sinks import publish_messages, run_folder, stored
@@ -237,8 +237,10 @@ def score_disagreement(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct authors in the archive and among current posts."""
-    arc, cur = _stores(spark, folder)
-    return M.approx_distinct_authors({"archive": arc, "live": cur})
+    t = _tables(spark, folder)
+    first = F.min_by("user_name", F.struct("landed_at", *LINE_KEY))
+    live = accepted_lines(t.post_feed).groupBy("post_id").agg(first.alias("user_name"))
+    return M.approx_distinct_authors({"archive": A.archive_rows(t.topic_messages), "live": live})
 
 
 # --------------------------------------------------------------- monitoring
@@ -264,7 +266,7 @@ def approx_hourly_distinct_authors(spark: SparkSession, folder: str) -> DataFram
 
 def approx_engagement_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate engagement percentiles per class over current posts."""
-    return M.approx_engagement_quantiles(live_jobs.current_posts(spark, folder))
+    return M.approx_engagement_quantiles(live_jobs.latest_posts(spark, folder))
 
 
 def approx_top_authors(spark: SparkSession, folder: str) -> DataFrame:

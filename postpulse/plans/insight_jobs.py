@@ -35,11 +35,12 @@ def interval_performance(spark: SparkSession, folder: str) -> DataFrame:
 def archive_rescore(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The archive scored anew, each row in the class it belongs to now.
 
-    Written to `target`, partitioned by the new class; the archive itself is only read.
+    Written to `target`, partitioned by the new class, in place of what that held;
+    the archive itself is only read.
     """
     t = live_jobs._tables(spark, folder)
     repaired = archive.rescore(archive.archive_rows(t.topic_messages), t.lexicon, t.modifiers)
-    return stored(repaired, "archive-rescored", ["sentiment"], target)
+    return stored(repaired, "archive-rescored", ["sentiment"], target, whole=True)
 
 
 def open_stores(spark: SparkSession, folder: str) -> list[str]:

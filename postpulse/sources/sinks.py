@@ -30,6 +30,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def replace_table(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write `df` as a partitioned table in place of all that the table held, partitions without new rows included."""
+    whole = df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    whole.partitionBy(*partition_by).parquet(path)
+
+
 def write_together(tables: list[tuple[DataFrame, str, list[str]]]) -> None:
     """Write (DataFrame, path, partition columns) as :func:`overwrite_partitions` does, all at the same time.
 
@@ -88,8 +94,9 @@ def export_jdbc(df: DataFrame, table: str, key: str, connections: int | None = N
     Executors write their partitions in batches (no row passes through the
     Spark driver); overwrite mode replaces what the table held before.  At
     most `connections` are open at a time, by default as many as the session
-    has task slots.  Reading deals the rows over as many by the whole-number
-    column `key`.
+    has task slots.  As many tasks read the table, each its own range of the
+    whole-number column `key`, which an index on it serves; the first also
+    takes the rows without a key.
     """
     spark = df.sparkSession
     url, props = jdbc_settings(spark)
@@ -97,25 +104,28 @@ def export_jdbc(df: DataFrame, table: str, key: str, connections: int | None = N
     if connections:
         writer = writer.option("numPartitions", connections)
     writer.jdbc(url, table, properties=props)
+    ends = f'(SELECT MIN("{key}") AS "first", MAX("{key}") AS "last" FROM {table}) ends'
+    first, last = spark.read.jdbc(url, ends, properties=props).first()
+    if first is None:
+        return spark.read.jdbc(url, table, properties=props)
     parts = connections or spark.sparkContext.defaultParallelism
-    predicates = [f'ABS(MOD("{key}", {parts})) = {part}' for part in range(parts)]
-    return spark.read.jdbc(url, table, predicates=[*predicates, f'"{key}" IS NULL'], properties=props)
+    return spark.read.jdbc(url, table, key, int(first), int(last) + 1, parts, properties=props)
 
 
 def stored(
-    df: DataFrame, name: str, partition_by: list[str] | None = None, target: str | None = None
+    df: DataFrame, name: str, partition_by: list[str] | None = None, target: str | None = None, whole: bool = False
 ) -> DataFrame:
     """Write `df` to the folder `target` and return the table read back, with the types of `df`.
 
     A rerun with the same target replaces what the first run wrote; with
     `partition_by`, only the partitions present are replaced, so a recomputed
-    batch replaces that batch's rows and nothing else.  Without a target,
-    table `name` goes to a new run folder.
+    batch replaces that batch's rows and nothing else, unless `df` is the `whole`
+    table.  Without a target, table `name` goes to a new run folder.
     """
     spark = df.sparkSession
     path = target or run_folder(spark, name)
     if partition_by:
-        overwrite_partitions(df, path, partition_by)
+        (replace_table if whole else overwrite_partitions)(df, path, partition_by)
     else:
         df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +23,9 @@ from ..session import prepare
 from ..sources.sinks import overwrite_partitions, read_or_none
 from ..sources.tables import MESSAGE_SCHEMA
 
+#: Offset ranges in one filter.
+MOST_RANGES = 256
+
 
 @dataclass(frozen=True)
 class ArchiveOutputs:
@@ -53,13 +56,31 @@ def message_stream(
     )
 
 
+def offset_ranges(batch: DataFrame) -> Column:
+    """A filter on the offsets that `batch` spans in each partition of each topic.
+
+    Its bounds are constants, so Parquet skips the files and row groups of all
+    other offsets.  There is one range per topic partition, and beyond
+    MOST_RANGES of them one per topic.
+    """
+    bounds = [F.min("offset").alias("first"), F.max("offset").alias("last")]
+    ranges = batch.groupBy("topic", "partition").agg(*bounds).limit(MOST_RANGES + 1).collect()
+    if len(ranges) > MOST_RANGES:
+        ranges = batch.groupBy("topic").agg(F.lit(None).cast("int").alias("partition"), *bounds).collect()
+    inside = F.lit(False)
+    for topic, partition, first, last in ranges:
+        near = (F.col("topic") == topic) & (F.col("offset") >= first) & (F.col("offset") <= last)
+        inside |= near if partition is None else near & (F.col("partition") == partition)
+    return inside
+
+
 def new_messages(batch: DataFrame, stored: list[DataFrame]) -> DataFrame:
     """Each message identity of `batch` once, without those in the tables `stored`."""
     once = batch.dropDuplicates(list(MESSAGE_KEY))
-    spans = batch.groupBy("topic", "partition").agg(F.min("offset").alias("_from"), F.max("offset").alias("_to"))
-    for table in stored:
-        near = table.select(*MESSAGE_KEY).join(spans, ["topic", "partition"]).where("offset between _from and _to")
-        once = once.join(near.select(*MESSAGE_KEY), list(MESSAGE_KEY), "left_anti")
+    if stored:
+        near = offset_ranges(batch)
+        for table in stored:
+            once = once.join(table.where(near).select(*MESSAGE_KEY), list(MESSAGE_KEY), "left_anti")
     return once
 
 

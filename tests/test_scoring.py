@@ -32,8 +32,19 @@ def _score_rows(spark, texts):
     lex = spark.createDataFrame(LEXICON, "token string, valence double")
     mods = spark.createDataFrame(MODIFIERS, "token string, kind string, scalar double")
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "k long, text string")
-    out = scoring.collapse_and_score(rows, ["k"], ["text"], scoring.scorer_tables(lex, mods))
-    return {r["k"]: r["score"] for r in out.collect()}
+    looked_up = scoring.score_texts(rows, ["k"], scoring.scorer_tables(lex, mods))
+    joined = scoring.score_texts(rows, ["k"], scoring.scorer_tables(lex, mods, largest=0))
+    found = {r["k"]: r["score"] for r in looked_up.collect()}
+    assert found == {r["k"]: r["score"] for r in joined.collect()}
+    return found
+
+
+def test_scoring_shuffles_and_sorts_no_tokens(spark):
+    lex = spark.createDataFrame(LEXICON, "token string, valence double")
+    mods = spark.createDataFrame(MODIFIERS, "token string, kind string, scalar double")
+    rows = spark.range(3).selectExpr("id AS k", "'good ' || id AS text")
+    plan = scoring.score_texts(rows, ["k"], scoring.scorer_tables(lex, mods))._jdf.queryExecution().executedPlan().toString()
+    assert not any(step in plan for step in ("Exchange", "Sort", "Join"))
 
 
 def _expected(s):
@@ -120,5 +131,5 @@ def test_large_lexicon(spark):
     lexicon = spark.range(150_000).selectExpr("concat('word', id) AS token", "double(id % 5 - 2) AS valence")
     mods = spark.createDataFrame(MODIFIERS, "token string, kind string, scalar double")
     rows = spark.createDataFrame([(0, "word149999 word3"), (1, "none")], "k long, text string")
-    out = scoring.collapse_and_score(rows, ["k"], ["text"], scoring.scorer_tables(lexicon, mods))
+    out = scoring.score_texts(rows, ["k"], scoring.scorer_tables(lexicon, mods))
     assert {r["k"]: r["score"] for r in out.collect()} == {0: _expected(3.0), 1: 0.0}

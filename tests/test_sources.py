@@ -1,14 +1,20 @@
 import os
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
+from postpulse.functions.messages import decode_json
 from postpulse.operators import intake
 from postpulse.operators.archive import decode_messages
-from postpulse.plans.table_jobs import ingest_archive
+from postpulse.plans import archive_jobs, insight_jobs
+from postpulse.plans.table_jobs import class_append, ingest_archive
 from postpulse.operators.live import scored_lines
+from postpulse.operators.scoring import label, scorer_tables
 from postpulse.sources.csv_files import read_landed_posts
-from postpulse.sources.sinks import stored
-from postpulse.streaming import archive_job
+from postpulse.sources.sinks import export_jdbc, stored
+from postpulse.sources.tables import POST_FEED_SCHEMA, Tables
+from postpulse.streaming import archive_job, live_job
 
 SCHEMA = "topic string, partition int, offset long, timestamp timestamp, timestamp_type int, key binary, value binary"
 
@@ -64,3 +70,64 @@ def test_stored_batches_are_replaced_and_keep_their_types(spark, scratch):
     again = stored(rows.where("batch_id = 1").withColumn("v", F.lit("c")), "t", ["batch_id"], target)
     assert dict(again.dtypes)["batch_id"] == "bigint"
     assert sorted(map(tuple, again.collect())) == [(0, "a"), (1, "c")]
+
+
+def test_consumer_looks_back_only_at_its_own_offsets(spark, scratch):
+    for first in (0, 100, 200):
+        _messages(spark, ["x"] * 5, first).coalesce(1).write.mode("append").parquet(f"{scratch}/stored")
+    stored_ = spark.read.parquet(f"{scratch}/stored")
+    batch = _messages(spark, ["x"] * 8, 203)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    plan = stored_.where(archive_job.offset_ranges(batch))._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan[plan.index("PushedFilters") :]
+    assert "GreaterThanOrEqual(offset,203)" in pushed and "LessThanOrEqual(offset,210)" in pushed
+    assert sorted(r["offset"] for r in archive_job.new_messages(batch, [stored_]).collect()) == list(range(205, 211))
+    assert archive_job.new_messages(batch.limit(0), [stored_]).collect() == []
+
+
+def test_one_range_per_topic_if_partitions_are_many(spark, scratch, monkeypatch):
+    monkeypatch.setattr(archive_job, "MOST_RANGES", 1)
+    held = _messages(spark, ["x"] * 3)
+    batch = _messages(spark, ["x"] * 4).union(_messages(spark, ["x"]).withColumn("partition", F.lit(1)))
+    assert sorted((r["partition"], r["offset"]) for r in archive_job.new_messages(batch, [held]).collect()) == [(0, 3), (1, 0)]
+
+
+def test_appending_again_doubles_every_row(spark, sf_small, scratch):
+    once = Counter(map(str, class_append(spark, sf_small, f"{scratch}/appended").collect()))
+    twice = Counter(map(str, class_append(spark, sf_small, f"{scratch}/appended").collect()))
+    assert once and twice == {row: 2 * n for row, n in once.items()}
+
+
+def test_published_messages_are_on_the_topic_of_their_class(spark, sf_small):
+    t = Tables(spark, sf_small)
+    posts = decode_json(archive_jobs.message_publish(spark, sf_small))
+    assert posts.where(label("score") != F.col("topic")).isEmpty()
+    accepted = intake.expand_copies(intake.accepted_lines(t.post_feed).select("post_id", "likes", "copies"))
+    assert Counter(posts.select("post_id", "likes").collect()) == Counter(accepted.collect())
+
+
+def test_export_holds_exactly_the_last_rows(spark):
+    schema = "post_id long, text string, likes long"
+    for rows in ([(1, "old", 5)], [(-7, "a", 1), (2**62, None, 2), (None, "no id", 3), (5, "b", 4)], [(9, "one", 1)], []):
+        back = export_jdbc(spark.createDataFrame(rows, schema), "exported_posts", "post_id", 3)
+        assert Counter(map(tuple, back.select("post_id", "text", "likes").collect())) == Counter(rows)
+
+
+def test_batch_without_lines_writes_nothing(spark, sf_small, scratch):
+    t = Tables(spark, sf_small)
+    empty = spark.createDataFrame([], POST_FEED_SCHEMA)
+    live_job.process_batch(spark, empty, 0, live_job.LiveOutputs(f"{scratch}/live"), scorer_tables(t.lexicon, t.modifiers), 20)
+    assert not os.path.exists(f"{scratch}/live")
+
+
+def test_rescoring_again_leaves_no_row_in_an_old_class(spark, scratch):
+    # Posts made up for this test.
+    values = ["1,ann,good day,1,2,2026-03-01,10:00:00,0.5", "2,bob,bad day,1,2,2026-03-01,10:00:00,-0.5"]
+    _messages(spark, values).write.parquet(f"{scratch}/topic_messages.parquet")
+    spark.createDataFrame([("not", "negator", -0.74)], "token string, kind string, scalar double").write.parquet(f"{scratch}/modifiers.parquet")
+    for good, classes in ((2.0, ["negative", "positive"]), (-2.0, ["negative", "negative"])):
+        lexicon = spark.createDataFrame([("good", good), ("bad", -2.0)], "token string, valence double")
+        lexicon.write.mode("overwrite").parquet(f"{scratch}/lexicon.parquet")
+        rows = insight_jobs.archive_rescore(spark, scratch, f"{scratch}/rescored").collect()
+        assert sorted(r["sentiment"] for r in rows) == classes
