@@ -14,7 +14,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,7 +145,7 @@ def fit_quality(
     pool = ids.join(known, "id", "left_anti").orderBy(order, "id").limit(POOL).withColumn("label", F.lit(-1))
     # Both samples are bounded by their limits, so every task can hold them.
     chosen = F.broadcast(taught.union(pool))
-    rows = _inputs(docs, metadata, text_col).withColumn("id", docs[id_col]).join(chosen, "id")
+    rows = _inputs(docs, metadata, text_col, F.col(f"`{id_col}`").alias("id")).join(chosen, "id")
     features = rows.mapInArrow(_sample, "id long, label int, text binary, metadata binary").toPandas()
     features = features.sort_values(["id", "text"], kind="stable").drop_duplicates("id")
     label = features["label"].to_numpy(dtype=np.int64)
@@ -158,10 +158,10 @@ def fit_quality(
     return co_train(text, other, label)
 
 
-def _inputs(docs: DataFrame, metadata: Sequence[str], text_col: str) -> DataFrame:
-    return docs.select(
-        F.col(f"`{text_col}`").alias("_text"), F.struct(*(F.col(f"`{c}`") for c in metadata)).alias("_metadata"), "*"
-    )
+def _inputs(docs: DataFrame, metadata: Sequence[str], text_col: str, other: Column) -> DataFrame:
+    """What the views read, and one `other` column; none of `docs` itself, whose names might clash."""
+    values = F.struct(*(F.col(f"`{c}`").alias(f"value{i}") for i, c in enumerate(metadata)))
+    return docs.select(other, F.col(f"`{text_col}`").alias("_text"), values.alias("_metadata"))
 
 
 def _views(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -188,8 +188,7 @@ def score_quality(
     calibrated together.  A null text is empty; null metadata is a value of its
     own.
     """
-    rows = _inputs(docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), "*"), metadata, text_col)
-    rows = rows.select("row", "_text", "_metadata")
+    rows = _inputs(docs, metadata, text_col, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     scores = [T.StructField(name, T.DoubleType()) for name in ("text_score", "metadata_score", "score")]
     return rows.mapInArrow(lambda batches: _score(batches, model), T.StructType([rows.schema["row"], *scores]))
 

@@ -141,9 +141,17 @@ def take_mixed(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id", source
     Where the mix takes part of a document, either other documents of its source
     stand in for that part, or it is taken whole and others go for the rest of it,
     whichever brings the source nearer to its words in the mix.
+
+    `mixed` is the mix of the same `docs`.  Rows that repeat an id are taken
+    together, as often as the mix takes all of them on average, rounded up.  Rows
+    without an id cannot be told apart and are kept once each.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    sources = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{source_col}`").alias("source")).distinct()
+    # One row per id, so that no join multiplies rows.
+    sources = docs.groupBy(F.col(f"`{id_col}`").alias("doc_id")).agg(F.min(f"`{source_col}`").alias("source"))
+    mixed = mixed.groupBy("doc_id").agg(
+        F.max("size").alias("size"), F.ceil(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1)) * F.max("size")).alias("taken")
+    )
     rows = mixed.join(sources, "doc_id").select(
         "doc_id", "source", "size",
         F.floor(F.col("taken") / F.greatest("size", F.lit(1))).alias("copies"),
@@ -153,8 +161,10 @@ def take_mixed(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id", source
     times = times.select(
         F.col("doc_id").alias("_id"), (F.col("copies") + F.coalesce("change", F.lit(0))).cast("int").alias("_copies")
     ).where("_copies > 0")
-    rows = docs.join(times, F.col(f"`{id_col}`") == F.col("_id"))
-    return rows.withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_id", "_copies")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), F.col(f"`{id_col}`").alias("_key"))
+    rows = rows.join(times, F.col("_key") == F.col("_id"), "left")
+    copies = F.when(F.col("_key").isNull(), 1).otherwise(F.coalesce("_copies", F.lit(0)))
+    return rows.select("_row", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("_row.*")
 
 
 def _exchanged(rows: DataFrame) -> DataFrame:

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Signs in a run of white space that are too many for the pattern, which steps back through all of them.
+LONG = 50_000
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG)
 #: Names that stand for one id of their own, which the rank file leaves free.
 SPECIAL = {"<|endoftext|>": 50256}
 
@@ -35,7 +41,20 @@ def encoder(ranks: bytes):
     import tiktoken
 
     encoding = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=_vocabulary(ranks), special_tokens=SPECIAL)
-    return lambda text: np.frombuffer(array("I", encoding.encode(text, allowed_special="all")), dtype=np.uint32)
+    piece = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=_vocabulary(ranks), special_tokens={})
+
+    def ids(text: str) -> Iterator[list[int]]:
+        start = 0
+        for run in _LONG_SPACE.finditer(text) if len(text) >= LONG else ():
+            # As by the pattern, a run is one piece without its last sign, which goes with what follows.
+            ends = run.end() == len(text) or text.startswith(tuple(SPECIAL), run.end())
+            end = run.end() if ends else run.end() - 1
+            yield encoding.encode(text[start : run.start()], allowed_special="all")
+            yield piece.encode_ordinary(text[run.start() : end])
+            start = end
+        yield encoding.encode(text[start:], allowed_special="all")
+
+    return lambda text: np.frombuffer(array("I", chain.from_iterable(ids(text))), dtype=np.uint32)
 
 
 @lru_cache(maxsize=2)
