@@ -1,4 +1,10 @@
-"""Find license notices: exact phrases, and blocks of words that contain most of a known notice."""
+"""Find license notices: exact phrases, and blocks of words that contain most of a known notice.
+
+Blocks and notices are sets of words, joined by containment.  Words are ordered by how
+many texts hold them, rarest first.  A block that contains enough of a notice holds at
+least one of its few rarest words, so only the surroundings of those words are cut out,
+as long as the notice reaches, and compared.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +13,8 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 #: Phrases whose words must stand consecutively, and their labels.
 PHRASES = {
     "under the mit license": "mit",
@@ -14,20 +22,20 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Wording of common notices: label, text, and the phrases of it that tell it from other licenses' notices.
+#: Wording of common notices: label, text, and phrases that a block needs to have this label and not another license's.
 NOTICES = (
     ("mit", "Released under the MIT License", ("mit license",)),
     (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-        ("copy of this software",),
+        ("person obtaining",),
     ),
     ("apache-2", "Licensed under the Apache License, Version 2.0", ("apache license", "2 0")),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0", ("cc by nc",)),
     (
         "cc-by-nc",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-        ("attribution noncommercial 4 0",),
+        ("noncommercial",),
     ),
     (
         "gpl-3",
@@ -44,7 +52,7 @@ NOTICES = (
     (
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
-        ("source and binary forms",),
+        (),
     ),
     ("all-rights-reserved", "All rights reserved", ("all rights reserved",)),
 )
@@ -70,11 +78,11 @@ def scan_licenses(
     Returns one row per row of `docs`: (doc_id, n_words, n_base, first_word,
     last_word, base_labels, labels, score).  n_base counts the places of the
     phrases, first_word and last_word are the smallest and largest word number
-    where one starts.  `labels` adds those of notices that stand in the text with
-    small changes: as many consecutive words as the notice has, across line
-    breaks, hold all its telling phrases and at least the share `containment` of
-    its distinct words.  `score` is the largest such share, 1 where one of
-    `phrases` stands, else 0.  Words are runs of digits, letters and non-ASCII
+    where one starts.  `score` is the largest share of a notice's distinct words that
+    stand within as many consecutive words as the notice has, across line breaks; it
+    counts from `containment` on, and is 1 where one of `phrases` stands, else 0.
+    `labels` adds the labels of notices found so, if the telling phrases stand
+    there as well.  Words are runs of digits, letters and non-ASCII
     characters; A-Z count as a-z.  A null text is empty.  Rows that
     repeat an id share the labels of notices; rows without an id have phrases
     only.  Other columns are not read.
@@ -145,15 +153,32 @@ def _blocks(text: Column, marks: Sequence[str], reach: int) -> Column:
     `at` is the mark's place in the block.  Null where no mark can be.
     """
 
-    def around(words: Column, mark: str) -> Column:
+    def around(words: Column) -> Column:
         def block(i: Column) -> Column:
             start = F.greatest(i - reach, F.lit(0))
             own = F.slice(words, start + 1, i - start + reach)
-            return F.struct(F.lit(mark).alias("mark"), (i - start).alias("at"), own.alias("words"))
+            return F.struct(F.get(words, i).alias("mark"), (i - start).alias("at"), own.alias("words"))
+
+        numbers = F.sequence(F.lit(0), F.size(words) - 1)
+        return F.transform(F.filter(numbers, lambda i: F.get(words, i).isin(*marks)), block)
+
+    return _where_possible(text, marks, around)
 
-        return F.transform(_stands(words, mark), block)
 
-    return _where_possible(text, marks, lambda words: F.array_distinct(F.concat(*(around(words, m) for m in marks))))
+def rarest_words(rows: DataFrame, notices: DataFrame, containment: float) -> DataFrame:
+    """Each notice (words, ...) once for each of its words of which a block with `containment` of them has one.
+
+    Adds `mark`, the word, and `least`, how many different words such a block shares with the notice.
+    """
+    each = notices.select("notice", F.explode(F.array_distinct("words")).alias("mark"))
+    vocabulary = [r["mark"] for r in each.select("mark").distinct().collect()]
+    held = rows.select(F.explode(F.array_intersect(_words(F.col("text")), F.array(*map(F.lit, vocabulary)))).alias("mark"))
+    texts = held.groupBy("mark").agg(F.count(F.lit(1)).alias("texts"))
+    order = F.sort_array(F.collect_list(F.struct(F.coalesce("texts", F.lit(0)).alias("texts"), "mark")))
+    ordered = each.join(texts, "mark", "left").groupBy("notice").agg(order.alias("order"))
+    ordered = ordered.withColumn("least", F.ceil(F.size("order") * F.lit(containment) - 1e-9).cast("int"))
+    first = F.slice("order.mark", F.lit(1), F.size("order") - F.col("least") + 1)
+    return notices.join(ordered.select("notice", "least", F.explode(first).alias("mark")), "notice")
 
 
 def notice_matches(
@@ -161,30 +186,39 @@ def notice_matches(
 ) -> DataFrame:
     """(id, label, share): notices that (doc_id, text) hold, perhaps with small changes.
 
-    A containment join.  A text can only hold a notice around the first of its
-    telling phrases, so the words there are cut out as a block, which meets the
-    notices with that phrase.  Within the block, every run of as many words as the
-    notice has is compared with it.
+    `label` is null where a telling phrase is missing.
     """
+    ensure_checkpoint_dir(rows.sparkSession)
+    none = F.array().cast("array<string>")
     listed = F.array(*(
-        F.struct(F.lit(label).alias("label"), F.lit(text).alias("text"), F.array(*map(F.lit, marks)).alias("marks"))
-        for label, text, marks in notices
+        F.struct(
+            F.lit(number).alias("notice"), F.lit(label).alias("label"), F.lit(text).alias("text"),
+            (F.array(*map(F.lit, telling)) if telling else none).alias("telling"),
+        )
+        for number, (label, text, telling) in enumerate(notices)
     ))
-    known = rows.sparkSession.range(1).select(F.explode(listed).alias("n"))
-    known = known.select("n.label", "n.marks", F.get("n.marks", F.lit(0)).alias("mark"), _words(F.col("n.text")).alias("notice"))
-    known = known.withColumn("length", F.size("notice")).withColumn("notice", F.array_distinct("notice"))
+    known = rows.sparkSession.range(1).select(F.inline(listed)).withColumn("words", _words(F.col("text")))
+    # One row per notice and rare word of it, however many texts there are.
+    known = rarest_words(rows, known, containment).checkpoint()
+    known = known.select("label", "telling", "least", "mark", F.size("words").alias("length"), F.array_distinct("words").alias("known"))
+    marks = sorted(r["mark"] for r in known.select("mark").distinct().collect())
     reach = known.agg(F.max("length")).first()[0]
 
-    first = sorted({marks[0] for _, _, marks in notices})
-    blocks = rows.where(F.col("doc_id").isNotNull()).select("doc_id", F.explode(_blocks(F.col("text"), first, reach)).alias("b"))
+    blocks = rows.where(F.col("doc_id").isNotNull()).select("doc_id", F.explode(_blocks(F.col("text"), marks, reach)).alias("b"))
     pairs = blocks.select("doc_id", "b.*").join(F.broadcast(known), "mark")
+    pairs = pairs.where(F.size(F.array_intersect("words", "known")) >= F.col("least"))
 
-    def share(start: Column) -> Column:
+    def match(start: Column) -> Column:
         run = F.slice("words", start + 1, F.col("length"))
         line = F.concat(F.lit(" "), F.array_join(run, " "), F.lit(" "))
-        told = F.forall("marks", lambda mark: F.contains(line, F.concat(F.lit(" "), mark, F.lit(" "))))
-        return F.when(told, F.size(F.array_intersect(run, F.col("notice"))) / F.size("notice")).otherwise(0.0)
+        told = F.forall("telling", lambda phrase: F.contains(line, F.concat(F.lit(" "), phrase, F.lit(" "))))
+        return F.struct(F.size(F.array_intersect(run, F.col("known"))).alias("shared"), told.alias("told"))
 
     starts = F.sequence(F.greatest(F.col("at") - F.col("length") + 1, F.lit(0)), F.col("at"))
-    pairs = pairs.select(F.col("doc_id").alias("id"), "label", F.array_max(F.transform(starts, share)).alias("share"))
-    return pairs.where(F.col("share") >= containment - 1e-9)
+    found = F.filter(F.transform(starts, match), lambda m: m["shared"] >= F.col("least"))
+    pairs = pairs.select("doc_id", "label", F.size("known").alias("size"), found.alias("found")).where(F.size("found") > 0)
+    return pairs.select(
+        F.col("doc_id").alias("id"),
+        F.when(F.exists("found", lambda m: m["told"]), F.col("label")).alias("label"),
+        (F.array_max("found.shared") / F.col("size")).alias("share"),
+    )

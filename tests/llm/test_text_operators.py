@@ -232,3 +232,34 @@ def test_license_notices_run_across_lines(spark):
     ]
     rows = licenses.scan_licenses(table(spark, texts)).collect()
     assert {r["doc_id"]: r["labels"] for r in rows} == dict(enumerate(["bsd", "gpl-3", "", "", "gpl-3", "mit", "mit"]))
+
+
+def test_license_notices_match_comparing_all_blocks(spark):
+    rng = random.Random(6)
+
+    def words_of(text):
+        return re.findall(r"[0-9a-z\x80-\U0010FFFF]+", text.translate(LOWER))
+
+    texts = [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this program",
+        "This work was licensed under the GNU General Public License, version 3",
+    ]
+    for _ in range(150):
+        words = words_of(rng.choice(licenses.NOTICES)[1])
+        for _ in range(rng.randint(0, 5)):
+            words[rng.randrange(len(words))] = rng.choice(("other", "license", "the", "3", "mit"))
+        texts.append(" ".join(rng.choices(("the", "a", "work", "é"), k=rng.randint(0, 30)) + words + ["of"] * rng.randint(0, 9)))
+    rows = {r["doc_id"]: r for r in licenses.scan_licenses(table(spark, texts)).collect()}
+    for number, text in enumerate(texts):
+        words, base = words_of(text), rows[number]["base_labels"]
+        best, labels = 0.0, set(base.split(",")) - {""}
+        for label, notice, telling in licenses.NOTICES:
+            known, size = set(words_of(notice)), len(words_of(notice))
+            for block in (words[i : i + size] for i in range(len(words))):
+                share = len(known & set(block)) / len(known)
+                if share >= 0.8:
+                    best = max(best, share)
+                    labels |= {label} if all(f" {t} " in f" {' '.join(block)} " for t in telling) else set()
+        assert rows[number]["labels"] == ",".join(sorted(labels)), text
+        assert rows[number]["score"] == pytest.approx(1.0 if base else best), text
+    assert rows[0]["labels"] == "mit" and rows[1]["labels"] == "gpl-3"
