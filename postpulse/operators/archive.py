@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ..config import CLASSES, NEUTRAL
 from ..functions.messages import decode_delimited, decode_json
+from ..functions.parsing import strip_newlines
+from .intake import LINE_KEY, accepted_lines, expand_copies
 from .scoring import label, score_texts, scorer_tables
 
 MESSAGE_KEY = ("topic", "partition", "offset")
@@ -85,6 +87,22 @@ def rescore(archive: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> Dat
     return scored.withColumn("sentiment", label("score"))
 
 
+def missing_lines(archive: DataFrame, feed: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Every accepted line of `feed`, copies included, whose post has no row in `archive`, as the sender would send it.
+
+    Line breaks are deleted from texts before they are scored.
+    """
+    lines = accepted_lines(feed).join(archive.select("post_id").distinct(), "post_id", "left_anti")
+    lines = lines.withColumn("text", strip_newlines("text", ""))
+    scored = score_texts(lines, LINE_KEY, scorer_tables(lexicon, modifiers))
+    return expand_copies(
+        scored.select(
+            "post_id", "user_name", "text", "retweets", "likes", F.to_date("ts").alias("date"),
+            F.date_format("ts", "HH:mm:ss").alias("time"), "score", label("score").alias("sentiment"), "copies",
+        )
+    )
+
+
 def duplicate_posts(archive: DataFrame) -> DataFrame:
     """Posts archived more than once, with their distinct scores and classes."""
     return (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..config import CLASSES
 from ..operators import archive, class_model, hashtags, influence, intake, live, monitoring, reports
+from ..operators import terms as term_reports
 from ..sources.sinks import overwrite_partitions, run_folder, stored
 from . import live_jobs
 
@@ -43,6 +45,32 @@ def archive_rescore(spark: SparkSession, folder: str, target: str | None = None)
     return stored(repaired, "archive-rescored", ["sentiment"], target, whole=True)
 
 
+def archive_backfill(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The archive with all lines added of posts that never reached it; `added` marks those.
+
+    Under `target`, `received` holds what came as messages and `added` the missing
+    lines, both partitioned by class.  A rerun replaces the added lines as a whole,
+    so a stop in between adds none twice.
+    """
+    t = live_jobs._tables(spark, folder)
+    root = target or run_folder(spark, "archive-backfill")
+    columns = ["post_id", "user_name", "text", "retweets", "likes", "date", "time", "score", "sentiment"]
+    rows = archive.archive_rows(t.topic_messages).select(*columns)
+    received = stored(rows, "received", ["sentiment"], f"{root}/received", whole=True)
+    missing = archive.missing_lines(received, t.post_feed, t.lexicon, t.modifiers)
+    added = stored(missing, "added", ["sentiment"], f"{root}/added", whole=True)
+    return received.withColumn("added", F.lit(False)).unionByName(added.withColumn("added", F.lit(True)))
+
+
+#: Terms followed by default.
+TERMS = ("coffee", "train", "city", "the game")
+
+
+def tracked_terms(spark: SparkSession, folder: str, terms: Sequence[str] = TERMS) -> DataFrame:
+    """How many current posts name each term per day, in which mood and with how much engagement."""
+    return term_reports.tracked_terms(live_jobs.latest_posts(spark, folder), terms)
+
+
 def open_stores(spark: SparkSession, folder: str) -> list[str]:
     """Store all posts, reports and metrics, and open them to SQL as views of this session.
 

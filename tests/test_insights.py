@@ -5,10 +5,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.operators.archive import archive_rows, rescore
+from postpulse.operators.archive import archive_rows, missing_lines, rescore
 from postpulse.operators.class_model import fit_class_model, predict_classes
 from postpulse.operators.hashtags import hashtags, trending_hashtags
 from postpulse.operators.influence import mention_influence, mentions
+from postpulse.operators.intake import accepted_lines, expand_copies
+from postpulse.operators.terms import tracked_terms
 from postpulse.plans import insight_jobs, live_jobs
 from postpulse.sources.tables import Tables
 
@@ -88,3 +90,28 @@ def test_snapshot_catches_up_with_recomputation(spark, sf_small, scratch, batche
     assert sorted(map(str, log.select(anew.columns).collect())) == sorted(map(str, anew.collect()))
     assert rows.where(F.col("snapshot_versions") > F.col("versions")).isEmpty()
     assert rows.where("snapshot_versions > 0").isEmpty() == (batches == 0)
+
+
+def test_backfilled_archive_lacks_no_post(spark, sf_small, scratch):
+    t = Tables(spark, sf_small)
+    rows = insight_jobs.archive_backfill(spark, sf_small, f"{scratch}/archive").cache()
+    again = insight_jobs.archive_backfill(spark, sf_small, f"{scratch}/archive")
+    assert sorted(map(str, again.collect())) == sorted(map(str, rows.collect()))
+    received = archive_rows(t.topic_messages)
+    known = {r[0] for r in received.select("post_id").collect()}
+    lines = expand_copies(accepted_lines(t.post_feed).select("post_id", "likes", "copies")).collect()
+    added = rows.where("added")
+    assert rows.where("not added").count() == received.count()
+    assert sorted(map(tuple, added.select("post_id", "likes").collect())) == sorted(tuple(r) for r in lines if r[0] not in known)
+    assert added.where("text rlike '[\\r\\n]'").isEmpty()
+    assert missing_lines(rows, t.post_feed, t.lexicon, t.modifiers).isEmpty()
+
+
+def test_terms_are_whole_words_side_by_side(spark):
+    # Posts made up for this test.
+    day = dt.datetime(2026, 3, 1, 10)
+    texts = ["#Coffee, the GAME!", "coffeehouse the big game", None, "coffee coffee", "caf\u00e9 the-game"]
+    posts = [(day, text, 0.5, "positive", 1, 2) for text in texts]
+    posts = spark.createDataFrame(posts, "ts timestamp, text string, score double, sentiment string, likes long, retweets long")
+    rows = tracked_terms(posts, ["Coffee", "coffee", "the game", "cafe", "!"]).orderBy("term").collect()
+    assert [tuple(r)[1:] for r in rows] == [("coffee", 2, 0.4, 2, 0, 0, 0.5, 6), ("the game", 2, 0.4, 2, 0, 0, 0.5, 6)]
