@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import CLASSES
-from ..operators import archive, class_model, hashtags, influence, intake, live, monitoring, reports
+from ..operators import archive, class_model, forecast, hashtags, history, influence, intake, live, monitoring, reports
 from ..operators import terms as term_reports
 from ..sources.sinks import overwrite_partitions, run_folder, stored
 from . import live_jobs
@@ -71,6 +71,30 @@ def tracked_terms(spark: SparkSession, folder: str, terms: Sequence[str] = TERMS
     return term_reports.tracked_terms(live_jobs.latest_posts(spark, folder), terms)
 
 
+def current_posts_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Every state of every post with the time it held, stored in `target`.
+
+    `history.posts_as_of` reads from it the current posts of any past moment.
+    """
+    return stored(history.post_states(live_jobs._arrived(spark, folder)), "post-history", target=target)
+
+
+def engagement_forecast(
+    spark: SparkSession, folder: str, split_day: datetime.date | None = None, target: str | None = None
+) -> DataFrame:
+    """Engagement of posts from `split_day` on, beside what a model of all earlier posts expects.
+
+    The default is six days before the latest post.  The model is stored in `target`
+    and read from there.
+    """
+    posts = stored(live_jobs.latest_posts(spark, folder).select("post_id", "user_name", "text", "ts", "likes", "retweets"), "posts")
+    day = reports.day_of()
+    split = F.lit(split_day) if split_day else posts.select(F.date_sub(F.max(day), 6)).scalar()
+    model = stored(forecast.fit_forecast(posts.where(day < split)), "forecast-model", target=target)
+    later = forecast.forecast(posts.where(day >= split), model)
+    return later.select("post_id", forecast.received().alias("engagement"), "predicted")
+
+
 def open_stores(spark: SparkSession, folder: str) -> list[str]:
     """Store all posts, reports and metrics, and open them to SQL as views of this session.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -55,6 +56,25 @@ def append_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> Non
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
+def rewrite_table(spark: SparkSession, path: str, change: Callable[[DataFrame], DataFrame], partition_by: list[str] | None = None) -> None:
+    """Replace the stored table `path` by what `change` makes of it; nothing of the old rows is left.
+
+    The new rows are written beside the table first, then in its place.  If the
+    second write is cut off, they are still whole in the folder `<path>-new-...`,
+    which is removed only once the table is complete.
+    """
+    old = spark.read.parquet(path)
+    beside = f"{path.rstrip('/')}-new-{uuid.uuid4().hex[:12]}"
+    change(old).select(*old.columns).write.partitionBy(*partition_by or []).parquet(beside)
+    new = spark.read.schema(old.schema).parquet(beside)
+    if partition_by:
+        replace_table(new, path, partition_by)
+    else:
+        new.write.mode("overwrite").parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(beside)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a Parquet table, or None when nothing has been written yet; other failures are raised."""
     try:
