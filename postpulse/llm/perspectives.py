@@ -28,7 +28,8 @@ def rotate_perspectives(
 
     A turn is `<|im_start|>assistant`, `<|im_start|>user name=...` or
     `<|im_start|>system`, a line break, the text and `<|im_end|>`.  `<|` in
-    texts and names is written `< |`, so that nobody can forge a mark.  Turns
+    texts and names is written `< |`, and line breaks in names are blanks, so that
+    nobody can forge a mark or a message.  Turns
     with equal numbers stand in order of speaker and text; repeated rows are
     kept.  A null text is empty, a null speaker is a user named `unknown` and no
     participant, a null turn number comes first.  Rows without a conversation id
@@ -44,6 +45,9 @@ def rotate_perspectives(
     rows = rows.withColumn("part", F.greatest(F.floor(F.col("turn") / TURNS), F.lit(0)))
     keys = ["conv", "alone", "part"]
     dialogues = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+    # Equal rows without a conversation share a group, but not a dialogue.
+    single = F.transform("turns", lambda turn: F.array(turn))
+    dialogues = dialogues.withColumn("turns", F.explode(F.when(F.col("conv").isNull(), single).otherwise(F.array("turns"))))
     first = F.min(F.struct("turn", "speaker", "text", "part")).alias("first")
     openings = rows.where(F.col("conv").isNotNull()).groupBy("conv").agg(first, F.max("part").alias("last"))
     openings = openings.where((F.col("first.speaker") == narrator) & (F.col("last") > F.col("first.part")))
@@ -57,7 +61,8 @@ def rotate_perspectives(
     rotated = dialogues.join(speakers, same).select(dialogues["conv"], "part", "own", "n_turns", "turns")
 
     def said(t):
-        name = F.replace(F.coalesce(t["speaker"], F.lit("unknown")), F.lit("<|"), F.lit("< |"))
+        name = F.translate(F.coalesce(t["speaker"], F.lit("unknown")), "\r\n", "  ")
+        name = F.replace(name, F.lit("<|"), F.lit("< |"))
         own = t["speaker"].eqNullSafe(F.col("own"))
         who = F.when(own, "assistant").when(t["speaker"] == narrator, "system").otherwise(F.concat(F.lit("user name="), name))
         return F.struct(
