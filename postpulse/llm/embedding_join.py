@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
 from ..session import ensure_checkpoint_dir
-from .components import connected_components
 
 #: Vectors in a tile; a task holds two tiles.
 TILE = 8192

@@ -20,8 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
 from ..session import ensure_checkpoint_dir
-from .components import connected_components
 from .shingles import mix, shingle_sets
 
 #: Minimum values that must agree for two sets to share a group.

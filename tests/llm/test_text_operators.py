@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from postpulse.llm import licenses, merkle, mixing, packing, signature_join, token_sections
-from postpulse.llm.components import connected_components
 from postpulse.llm.tokens import encoder, read_ranks
+from postpulse.operators.components import connected_components
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 # The last columns are named like some that operators return.
