@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
@@ -15,6 +15,9 @@ BLOCK = 64
 REPEATS = 3
 #: Parts of a source's line of documents, to add up sizes in many tasks.
 STRETCHES = 4096
+#: Factors tried at once in the search for quotas, and how often that narrows them down.
+STEPS = 64
+SEARCHES = 3
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -63,7 +66,7 @@ def mix_sources(
     stretches = sized.groupBy("source", "stretch").agg(F.sum("size").alias("words")).checkpoint()
     targets = _targets(stretches.groupBy("source").agg(F.sum("words").alias("source_size")), weights).checkpoint()
     given = targets.join(
-        _quotas(targets, shards), F.expr("source <=> quota_source"), "left"
+        block_quotas(targets, shards), F.expr("source <=> quota_source"), "left"
     ).select("source", "source_size", "target", "ends")
 
     before = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
@@ -105,31 +108,45 @@ def _targets(sizes: DataFrame, weights: DataFrame) -> DataFrame:
     return rows.select("source", "source_size", even.alias("target"))
 
 
-def _quotas(targets: DataFrame, shards: int) -> DataFrame:
+def block_quotas(targets: DataFrame, shards: int) -> DataFrame:
     """(quota_source, ends): blocks of each source up to the end of each shard.
 
-    Seats go to the highest quotients target / (2 k + 1).  Rounding a source's
-    exact share gives all but a few of them; those few are added or taken away
-    by quotient.  Later shards only add seats, so differences are shard quotas.
+    Seats go to the highest quotients target / (2 k + 1).  Later shards only add
+    seats, so differences are shard quotas.
+
+    Seats by highest quotients are a source's exact share times some factor,
+    rounded, and the factor is the same for all sources.  It is searched for all
+    shards at once, until rounding gives nearly all seats.  Only the sources'
+    seats between the last two factors are ranked by quotient.
     """
     total = F.sum("target").over(Window.partitionBy())
-    rows = targets.where("target > 0").withColumn("share", F.col("target") / total)
-    rows = rows.withColumn("seats", F.round(total / BLOCK).cast("long"))
+    rows = targets.where("target > 0").select("source", (F.col("target") / total).alias("share"), F.round(total / BLOCK).cast("long").alias("all"))
     rows = rows.withColumn("shard", F.explode(F.sequence(F.lit(1), F.lit(shards))))
-    rows = rows.withColumn("seats", F.expr(f"seats * shard div {shards}"))
-    rows = rows.withColumn("base", F.floor(F.col("seats") * F.col("share") + 0.5))
-    rows = rows.withColumn("open", F.col("seats") - F.sum("base").over(Window.partitionBy("shard")))
-    step = F.explode_outer(F.when(F.col("open") != 0, F.sequence(F.lit(1).cast("long"), F.abs("open"))))
-    rows = rows.withColumn("step", step)
-    seat = F.when(F.col("open") > 0, F.col("base") + F.col("step") - 1).otherwise(F.col("base") - F.col("step"))
-    quotient = F.when(seat >= 0, F.col("share") / (2 * seat + 1))
-    ranked = Window.partitionBy("shard").orderBy(
-        F.when(F.col("open") > 0, -quotient).otherwise(quotient).asc_nulls_last(), F.col("source").asc_nulls_last()
-    )
-    moved = F.when((seat >= 0) & (F.row_number().over(ranked) <= F.abs("open")), F.signum("open")).otherwise(0)
-    ends = rows.withColumn("moved", moved).groupBy("source", "shard").agg(
-        (F.first("base") + F.sum("moved")).cast("long").alias("end")
-    )
+    rows = rows.withColumn("seats", F.expr(f"`all` * shard div {shards}")).drop("all").checkpoint()
+
+    def given(factor: str) -> Column:
+        return F.floor(F.col("seats") * F.col("share") * F.col(factor) + 0.5)
+
+    # Rounding moves each source by half a seat at most, which bounds the factor.
+    slack = (F.count(F.lit(1)) / 2 + 1) / F.greatest("seats", F.lit(1))
+    factors = rows.groupBy("shard", "seats").agg(F.greatest(F.lit(0.0), 1 - slack).alias("low"), (1 + slack).alias("high"))
+    for _ in range(SEARCHES):
+        step = F.explode(F.sequence(F.lit(0), F.lit(STEPS))).alias("step")
+        tried = factors.select("shard", (F.col("low") + (F.col("high") - F.col("low")) * F.col("step") / STEPS).alias("factor"), step)
+        found = rows.join(F.broadcast(tried), "shard").groupBy("shard", "seats", "factor").agg(F.sum(given("factor")).alias("sum"))
+        factors = found.groupBy("shard", "seats").agg(
+            F.max(F.when(F.col("sum") <= F.col("seats"), F.col("factor"))).alias("low"),
+            F.min(F.when(F.col("sum") >= F.col("seats"), F.col("factor"))).alias("high"),
+        ).checkpoint()
+
+    rows = rows.join(F.broadcast(factors.drop("seats")), "shard").withColumn("base", given("low")).withColumn("most", given("high"))
+    left = rows.groupBy("shard").agg((F.first("seats") - F.sum("base")).alias("open"))
+    seat = F.explode(F.sequence(F.col("base"), F.col("most") - 1)).alias("seat")
+    near = rows.where("most > base").select("source", "shard", "share", seat)
+    ranked = Window.partitionBy("shard").orderBy(F.desc(F.col("share") / (2 * F.col("seat") + 1)), F.col("source").asc_nulls_last())
+    won = near.withColumn("place", F.row_number().over(ranked)).join(F.broadcast(left), "shard").where("place <= open")
+    seats = rows.select("source", "shard", F.col("base").alias("n")).union(won.select("source", "shard", F.lit(1).cast("long")))
+    ends = seats.groupBy("source", "shard").agg(F.sum("n").alias("end"))
     return ends.groupBy(F.col("source").alias("quota_source")).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("shard", "end"))), lambda x: x["end"]).alias("ends")
     )
