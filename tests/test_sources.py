@@ -46,6 +46,15 @@ def test_messages_delivered_again_later_add_nothing(spark, scratch):
     assert counts == {"positive": 3, "neutral": 0, "negative": 0}
 
 
+def test_consumer_goes_on_after_a_batch_without_rejected_messages(spark, scratch):
+    out = archive_job.ArchiveOutputs(*(f"{scratch}/{name}" for name in ("archive", "quarantine", "counts")))
+    for first in (0, 10):
+        # A message made up for this test.
+        _messages(spark, ["7,ann,hi,1,2,2026-03-01,10:00:00,0.5"], first).coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+        archive_job.start_archive_consumer(spark, f"{scratch}/source", out, f"{scratch}/ckpt", available_now=True).awaitTermination()
+    assert sorted(r["offset"] for r in archive_job.read_archive(spark, out).collect()) == [0, 10]
+
+
 def test_csv_files_reach_the_archive(spark, scratch):
     # Posts made up for this test.
     os.makedirs(f"{scratch}/csv")
