@@ -12,7 +12,7 @@ from postpulse.plans.table_jobs import class_append, ingest_archive
 from postpulse.operators.live import scored_lines
 from postpulse.operators.scoring import label, scorer_tables
 from postpulse.sources.csv_files import read_landed_posts
-from postpulse.sources.sinks import export_jdbc, stored
+from postpulse.sources.sinks import export_jdbc, stored, stored_batches
 from postpulse.sources.tables import POST_FEED_SCHEMA, Tables
 from postpulse.streaming import archive_job, live_job
 
@@ -140,3 +140,12 @@ def test_rescoring_again_leaves_no_row_in_an_old_class(spark, scratch):
         lexicon.write.mode("overwrite").parquet(f"{scratch}/lexicon.parquet")
         rows = insight_jobs.archive_rescore(spark, scratch, f"{scratch}/rescored").collect()
         assert sorted(r["sentiment"] for r in rows) == classes
+
+
+def test_recomputed_batches_replace_only_themselves_within_few_folders(spark, scratch):
+    rows = spark.range(2500).selectExpr("id AS batch_id", "'old' AS v")
+    stored_batches(rows, "t", f"{scratch}/table")
+    again = stored_batches(rows.where("batch_id IN (7, 1500)").withColumn("v", F.lit("new")), "t", f"{scratch}/table")
+    assert Counter(map(tuple, again.collect())) == Counter((n, "new" if n in (7, 1500) else "old") for n in range(2500))
+    assert len([name for name in os.listdir(f"{scratch}/table") if "=" in name]) == 3
+    assert os.listdir(scratch) == ["table"]
