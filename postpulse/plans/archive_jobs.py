@@ -19,7 +19,7 @@ from ..operators import reports as R
 from ..operators.intake import LINE_KEY, accepted_lines, expand_copies
 from ..operators.intake import reject_posts as intake_rejects
 from ..session import prepare
-from ..sources.sinks import publish_messages, run_folder, stored
+from ..sources.sinks import publish_messages, run_folder, stored, stored_batches
 from ..sources.tables import Tables
 from . import live_jobs
 
@@ -177,10 +177,10 @@ def archive_duplicate_posts(spark: SparkSession, folder: str) -> DataFrame:
 def archive_report_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The eight archive report statements as one long result (report, key, value).
 
-    Each report is computed from the same archive and flattened to
-    (report, item, measure, value) rows, so one job answers all of them.
+    The messages are decoded once, into a stored archive from which each report is
+    computed and flattened to (report, item, measure, value) rows.
     """
-    arc = archive(spark, folder)
+    arc = stored(archive(spark, folder), "archive", ["sentiment"])
 
     def melt(name: str, df: DataFrame, item_cols: list[str], measures: list[str]) -> DataFrame:
         item = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in item_cols]) if item_cols else F.lit("")
@@ -255,7 +255,7 @@ def resource_summary(spark: SparkSession, folder: str) -> DataFrame:
 def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """One metrics row per non-empty batch (latest attempt), with host load."""
     t = _tables(spark, folder)
-    return stored(M.batch_metrics(t.batch_progress, t.resource_samples), "metrics", ["batch_id"])
+    return stored_batches(M.batch_metrics(t.batch_progress, t.resource_samples), "metrics")
 
 
 def approx_hourly_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
