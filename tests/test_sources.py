@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.messages import decode_json
 from postpulse.operators import intake
 from postpulse.operators.archive import decode_messages
-from postpulse.plans import archive_jobs, insight_jobs
+from postpulse.plans import archive_jobs, insight_jobs, table_jobs
 from postpulse.plans.table_jobs import class_append, ingest_archive
 from postpulse.operators.live import scored_lines
 from postpulse.operators.scoring import label, scorer_tables
@@ -149,3 +149,25 @@ def test_recomputed_batches_replace_only_themselves_within_few_folders(spark, sc
     assert Counter(map(tuple, again.collect())) == Counter((n, "new" if n in (7, 1500) else "old") for n in range(2500))
     assert len([name for name in os.listdir(f"{scratch}/table") if "=" in name]) == 3
     assert os.listdir(scratch) == ["table"]
+
+
+def test_files_of_one_micro_batch_share_a_folder_in_each_table(spark, sf_small, scratch):
+    t = Tables(spark, sf_small)
+    assert t.post_feed.select("src_file").distinct().count() > 1
+    live_job.process_batch(spark, t.post_feed, 0, live_job.LiveOutputs(scratch), scorer_tables(t.lexicon, t.modifiers), 20)
+    folders = {name: [part for part in os.listdir(f"{scratch}/{name}") if "=" in part] for name in os.listdir(scratch)}
+    assert folders["live_scored"] == folders["summary"] == ["epoch=0"]
+    assert all(len(parts) <= 1 for parts in folders.values())
+
+
+def test_folding_many_batches_takes_few_snapshots(spark, sf_small, monkeypatch):
+    written, write = [], table_jobs.stored
+
+    def count(df, name, **options):
+        written.append(name)
+        return write(df, name, **options)
+
+    monkeypatch.setattr(table_jobs, "stored", count)
+    files = Tables(spark, sf_small).post_feed.select("src_file").distinct().count()
+    table_jobs.snapshot_fold(spark, sf_small)
+    assert 1 <= len(written) <= (files - 1).bit_length() + 1
