@@ -133,3 +133,12 @@ def test_large_lexicon(spark):
     rows = spark.createDataFrame([(0, "word149999 word3"), (1, "none")], "k long, text string")
     out = scoring.score_texts(rows, ["k"], scoring.scorer_tables(lexicon, mods))
     assert {r["k"]: r["score"] for r in out.collect()} == {0: _expected(3.0), 1: 0.0}
+
+
+def test_words_split_at_any_white_space_without_a_pattern(spark):
+    text = " Good  day,\t\r\n　BAD\x1cnews :) \U0001f600\U0001f600 a  "
+    rows = spark.createDataFrame([(text,), ("",), (None,)], "text string").select(scoring.tokens("text").alias("t"))
+    assert [r.t for r in rows.collect()] == [["Good", "day", "BAD", "news", ":)", "\U0001f600\U0001f600"], [], []]
+    # Spark compiles a longer pattern for every row.
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "]+" not in plan
