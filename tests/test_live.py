@@ -167,3 +167,33 @@ def test_live_job_resumes_after_a_failed_batch(spark, scratch, monkeypatch):
     assert _rows(live_job.running_hours(spark, root)) == _rows(reports.hourly_sentiment(lines))
     metrics = live_job.table(spark, root, "metrics").collect()
     assert sorted((r["batch_id"], r["record_count"]) for r in metrics) == [(n, 10) for n in range(5)]
+
+
+@pytest.fixture()
+def wide_shuffles(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    yield 40
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_small_batch_is_held_in_few_partitions(spark, scratch, monkeypatch, wide_shuffles):
+    # Made-up landed lines.
+    rows = [("f.csv", i, T(2023, 1, 1), str(i), "ann", "good day", "1", "2", "2023-01-01 09:00:00") for i in range(9)]
+    spark.createDataFrame(rows, POST_FEED_SCHEMA).repartition(3).write.parquet(f"{scratch}/landing")
+    lexicon = spark.createDataFrame([("good", 1.9)], "token string, valence double")
+    modifiers = spark.createDataFrame([("not", "negator", -0.74)], "token string, kind string, scalar double")
+    held = []
+    rejected = live_job.rejected_lines
+
+    def noting(lines, *columns):
+        held.append(lines.rdd.getNumPartitions())
+        return rejected(lines, *columns)
+
+    monkeypatch.setattr(live_job, "rejected_lines", noting)
+    live_job.start_live_job(
+        spark, f"{scratch}/landing", lexicon, modifiers, f"{scratch}/out", f"{scratch}/checkpoint",
+        files_per_trigger=3, available_now=True,
+    ).awaitTermination()
+    assert len(held) == 1 and held[0] < wide_shuffles / 4
+    assert live_job.current_posts(spark, f"{scratch}/out").count() == 9
