@@ -4,6 +4,7 @@ import pytest
 
 from postpulse.operators import intake, live, reports
 from postpulse.operators.compare import compare
+from postpulse.operators.ranking import row_number_by
 from postpulse.sources.tables import POST_FEED_SCHEMA
 from postpulse.streaming import live_job
 
@@ -197,3 +198,11 @@ def test_a_small_batch_is_held_in_few_partitions(spark, scratch, monkeypatch, wi
     ).awaitTermination()
     assert len(held) == 1 and held[0] < wide_shuffles / 4
     assert live_job.current_posts(spark, f"{scratch}/out").count() == 9
+
+
+def test_few_rows_are_numbered_by_few_tasks(spark, wide_shuffles):
+    numbered = row_number_by(spark.range(500, 0, -1, 8), ["id"], "place")
+    assert numbered.rdd.getNumPartitions() < wide_shuffles / 4
+    assert sorted(numbered.collect()) == [(i, i) for i in range(1, 501)]
+    parted = row_number_by(spark.range(500, 0, -1, 8), ["id"], "place", partitions=7)
+    assert sorted(parted.collect()) == [(i, i) for i in range(1, 501)]
