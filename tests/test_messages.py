@@ -56,3 +56,10 @@ def test_decode_rejections(spark):
     full = msgs.withColumn("timestamp", F.current_timestamp()).withColumn("timestamp_type", F.lit(0))
     arc = archive_rows(full.unionByName(full)).collect()
     assert len(arc) == 1 and arc[0]["sentiment"] == "neutral"
+
+
+def test_a_message_is_taken_apart_once_however_it_is_filtered(spark):
+    value = F.encode(F.concat(F.col("id").cast("string"), F.lit(",ann,x,1,2,2026-03-01,10:00:00,0.5")), "UTF-8")
+    decoded = decode_delimited(spark.range(3).select(value.alias("value"))).where("reason IS NULL")
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("isValid") == 1
+    assert decoded.count() == 3
